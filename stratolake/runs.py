@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratolake.plans import bronze_reports as br
+from stratolake.plans import fetch_reports as fr
 from stratolake.plans import gold_queries as gq
 from stratolake.plans.lake_build import gold_from_landings
 from stratolake.sources import tables
@@ -85,3 +87,100 @@ def warmest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_days_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gq.city_days_by_temperature(gold_table(spark, tables_dir))
+
+
+def _landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.bronze_weather(spark, tables_dir)
+
+
+def typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.typed_readings(_landings(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.null_profile(_landings(spark, tables_dir))
+
+
+def range_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.range_violation_report(_landings(spark, tables_dir))
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.duplicate_key_report(_landings(spark, tables_dir))
+
+
+def bronze_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.bronze_latest_documents(_landings(spark, tables_dir))
+
+
+def city_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.city_day_gaps(_landings(spark, tables_dir))
+
+
+def city_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.city_coverage_summary(_landings(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.late_arrival_report(_landings(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.schema_drift_report(_landings(spark, tables_dir))
+
+
+def json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.json_round_trip(_landings(spark, tables_dir))
+
+
+def approx_distinct_cities_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.approx_distinct_cities_per_month(_landings(spark, tables_dir))
+
+
+def landing_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.landing_revision_report(_landings(spark, tables_dir))
+
+
+def location_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.location_table(tables.locations(spark, tables_dir))
+
+
+def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.request_plan(tables.locations(spark, tables_dir), gq.DEFAULT_DAY)
+
+
+def bronze_partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.bronze_partition_key(tables.fetch_requests(spark, tables_dir))
+
+
+def process_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.process_date(tables.dag_runs(spark, tables_dir))
+
+
+def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.ingest_manifest(tables.fetch_requests(spark, tables_dir), gq.DEFAULT_DAY)
+
+
+def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.fetch_failure_report(tables.fetch_requests(spark, tables_dir))
+
+
+def request_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.request_latency_percentiles(tables.fetch_requests(spark, tables_dir))
+
+
+def active_cities_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.active_cities_without_data(tables.locations(spark, tables_dir), _landings(spark, tables_dir))
+
+
+def unlanded_planned_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.unlanded_planned_cities(
+        tables.locations(spark, tables_dir),
+        _landings(spark, tables_dir),
+        tables.fetch_requests(spark, tables_dir),
+        gq.DEFAULT_DAY,
+    )
+
+
+def dag_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.dag_run_audit(tables.dag_runs(spark, tables_dir), _landings(spark, tables_dir))
