@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratolake.schemas import GOLD_COLUMNS
 
+# Decimal type for exact sums of measures: ten places keep any value the
+# API returns, and 28 integer digits leave room for any realistic total.
+EXACT_DECIMAL = "decimal(38,10)"
+EXACT_LIMIT = 1e18
+
+
+def _exactable(c: Column) -> Column:
+    return ~F.isnan(c) & (F.abs(c) < EXACT_LIMIT)
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of non-null values, exact in decimal so it does not depend on row order.
+
+    Falls back to the double sum when a value is NaN, infinite or huge, so
+    NaN and infinity propagate as they would in floating point.
+    """
+    inexact = F.count_if(c.isNotNull() & ~_exactable(c))
+    exact = F.sum(F.when(_exactable(c), c).cast(EXACT_DECIMAL)).cast("double")
+    return F.when(inexact > 0, F.sum(c)).otherwise(exact)
+
+
+def exact_avg(c: Column) -> Column:
+    """Mean of non-null values from an exact decimal sum (order-independent, ties stay ties)."""
+    inexact = F.count_if(c.isNotNull() & ~_exactable(c))
+    exact = F.avg(F.when(_exactable(c), c).cast(EXACT_DECIMAL)).cast("double")
+    return F.when(inexact > 0, F.avg(c)).otherwise(exact)
+
 
 def daily_rollup(silver: DataFrame, keys=("city", "date")) -> DataFrame:
     """One row per (city, date): mean and max temperature, total rain, mean wind.
 
     Aggregates ignore NULLs and a sum of nothing is NULL, not 0.  Every hour
-    counts once and no minimum number of hours is required.  The plan is a
-    partial hash aggregate on each map task followed by a final one, so only
-    one row per key per task crosses the shuffle.
+    counts once and no minimum number of hours is required.  Sums and means
+    are exact (decimal), so the same readings give bit-identical gold however
+    the rows were partitioned.  The plan is a partial aggregate on each map
+    task followed by a final one, so only one row per key per task crosses
+    the shuffle.
     """
     gold = silver.groupBy(*keys).agg(
-        F.avg("temperature_2m").alias("avg_temperature"),
+        exact_avg(F.col("temperature_2m")).alias("avg_temperature"),
         F.max("temperature_2m").alias("max_temperature"),
-        F.sum("precipitation").alias("total_precipitation"),
-        F.avg("windspeed_10m").alias("avg_windspeed"),
+        exact_sum(F.col("precipitation")).alias("total_precipitation"),
+        exact_avg(F.col("windspeed_10m")).alias("avg_windspeed"),
     )
     extra = [k for k in keys if k not in GOLD_COLUMNS]
     return gold.select(*GOLD_COLUMNS, *extra)

@@ -72,7 +72,7 @@ def gold_from_landings(landings: DataFrame) -> DataFrame:
 # bronze_weather registered as a view.  Queries over gold prefix it as a
 # WITH clause.  It states the same rules in plain SQL: latest landing per
 # city-day, strict hour parsing, lowest position per (city, hour), whole-day
-# gates on invalid JSON, range and outside-day rows.
+# gates on invalid JSON, range and outside-day rows; exact decimal sums.
 LAKE_BUILD_SQL = r"""
 WITH landed AS (
   SELECT doc_id, city, body,
@@ -114,8 +114,11 @@ WITH landed AS (
   SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date, folder_day
   FROM deduped WHERE folder_day NOT IN (SELECT folder_day FROM failed_days)
 ), gold AS (
-  SELECT city, avg(temperature_2m) AS avg_temperature, max(temperature_2m) AS max_temperature,
-         sum(precipitation) AS total_precipitation, avg(windspeed_10m) AS avg_windspeed, date
+  SELECT city, avg(CAST(temperature_2m AS DECIMAL(38, 10))) AS avg_temperature, max(temperature_2m) AS max_temperature,
+         CASE WHEN bool_or(NOT isfinite(precipitation)) THEN sum(precipitation)
+              ELSE CAST(sum(CAST(CASE WHEN isfinite(precipitation) THEN precipitation END AS DECIMAL(38, 10))) AS DOUBLE) END
+           AS total_precipitation,
+         avg(CAST(windspeed_10m AS DECIMAL(38, 10))) AS avg_windspeed, date
   FROM silver GROUP BY city, date
 )
 """

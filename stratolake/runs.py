@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratolake.plans import bronze_reports as br
 from stratolake.plans import fetch_reports as fr
+from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
-from stratolake.plans.lake_build import gold_from_landings
+from stratolake.plans import history
+from stratolake.plans.lake_build import gold_from_landings, silver_from_landings
+from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import tables
 
 
@@ -184,3 +187,97 @@ def unlanded_planned_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dag_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.dag_run_audit(tables.dag_runs(spark, tables_dir), _landings(spark, tables_dir))
+
+
+def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver of every landed day that passes its gates, derived from ``bronze_weather``."""
+    return silver_from_landings(_landings(spark, tables_dir)).silver
+
+
+def temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.temperature_anomaly(gold_table(spark, tables_dir))
+
+
+def heat_wave_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.heat_wave_streaks(gold_table(spark, tables_dir))
+
+
+def dry_spell_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.dry_spell_streaks(gold_table(spark, tables_dir))
+
+
+def hourly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.hourly_climatology(silver_table(spark, tables_dir))
+
+
+def daily_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.daily_peak_hour(silver_table(spark, tables_dir))
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.approx_temperature_quantiles(silver_table(spark, tables_dir))
+
+
+def completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.completeness_report(silver_table(spark, tables_dir))
+
+
+def gold_with_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.gold_with_locations(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.country_daily_summary(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def monthly_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.monthly_city_summary(gold_table(spark, tables_dir))
+
+
+def rollup_country_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.rollup_country_city_month(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.rolling_7day_temperature(gold_table(spark, tables_dir))
+
+
+def daily_city_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.daily_city_rank(gold_table(spark, tables_dir))
+
+
+def top_rainiest_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.top_rainiest_cities(gold_table(spark, tables_dir))
+
+
+def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.gap_fill_interpolation(silver_table(spark, tables_dir))
+
+
+def nearby_city_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.nearby_city_pairs(tables.locations(spark, tables_dir))
+
+
+def city_proximity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ga.city_proximity_clusters(tables.locations(spark, tables_dir))
+
+
+def nearby_city_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ga.nearby_city_correlation(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.merge_legacy_archive(silver_table(spark, tables_dir), tables.legacy_hourly(spark, tables_dir))
+
+
+def legacy_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.legacy_conflict_report(tables.legacy_hourly(spark, tables_dir))
+
+
+def gold_from_merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.gold_from_merged_history(merge_legacy_archive(spark, tables_dir))
+
+
+def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.year_over_year_months(gold_from_merged_history(spark, tables_dir))
