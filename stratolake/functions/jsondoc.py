@@ -19,7 +19,11 @@ def compact_json(body: Column) -> Column:
 
 
 def hourly_arrays(body: Column, measures=MEASURES) -> Column:
-    """The ``hourly`` object of a body as a struct of text arrays (NULL when absent)."""
+    """The ``hourly`` object of a body as a struct of text arrays (NULL when absent).
+
+    Elements are kept as text so quoted numbers and junk survive the parse;
+    ``to_double`` converts them afterwards.
+    """
     return F.from_json(body, hourly_body_schema(measures), {"mode": "PERMISSIVE"}).getField("hourly")
 
 

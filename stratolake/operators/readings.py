@@ -22,10 +22,9 @@ from stratolake.schemas import MEASURES, TEMPERATURE_BOUNDS, WINDSPEED_BOUNDS
 
 
 def parse_documents(docs: DataFrame, measures=MEASURES, keep=("doc_id", "city", "folder_day")) -> DataFrame:
-    """Parse each body once: validity, typed hourly arrays and parsed hour array."""
-    hourly = hourly_arrays(F.col("body"), measures)
+    """Parse each body: validity, typed hourly text arrays and the parsed hour array."""
     valid = is_valid_json(F.col("body"))
-    parsed = docs.select(*keep, valid.alias("valid_json"), F.when(valid, hourly).alias("_h"))
+    parsed = docs.select(*keep, valid.alias("valid_json"), F.when(valid, hourly_arrays(F.col("body"), measures)).alias("_h"))
     return parsed.withColumn("_ts", F.transform(F.col("_h.time"), parse_hour))
 
 

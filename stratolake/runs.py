@@ -12,6 +12,7 @@ return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratolake.plans import bronze_reports as br
 from stratolake.plans import fetch_reports as fr
@@ -19,7 +20,14 @@ from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
 from stratolake.plans.lake_build import gold_from_landings, silver_from_landings
-from stratolake.settings import ensure_checkpoint_dir
+from stratolake.plans import jobs
+from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
+from stratolake.plans.lake_build import kept_documents
+from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
+from stratolake.schemas import REQUESTED_VARIABLES
+from stratolake.settings import ensure_checkpoint_dir, fresh_lake
+from stratolake.operators.landings import latest_landings
+from stratolake.sources.lake import Lake, land_bronze, read_gold
 from stratolake.sources import tables
 
 
@@ -281,3 +289,102 @@ def gold_from_merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.year_over_year_months(gold_from_merged_history(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ jobs that write a lake
+
+
+# Months per backfill batch in the runnable forms (a stop loses at most one batch).
+BACKFILL_MONTHS = 4
+
+
+def _new_lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(fresh_lake(spark, label))
+
+
+def bronze_land_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the default day into a new lake's bronze folder; return the landing manifest."""
+    lake = _new_lake(spark, "bronze_land_day")
+    return jobs.bronze_land_day(_landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+
+
+def silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land and build silver for the default day; return the day's silver rows as written."""
+    lake = _new_lake(spark, "silver_job")
+    jobs.bronze_land_day(_landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+    jobs.silver_job(spark, lake, gq.DEFAULT_DAY)
+    return jobs.read_silver_day(spark, lake, gq.DEFAULT_DAY)
+
+
+def gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, build silver and build gold for the default day; return its gold rows as written."""
+    lake = _new_lake(spark, "gold_job")
+    jobs.bronze_land_day(_landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+    jobs.silver_job(spark, lake, gq.DEFAULT_DAY)
+    jobs.gold_job(spark, lake, gq.DEFAULT_DAY)
+    return jobs.read_gold_day(spark, lake, gq.DEFAULT_DAY)
+
+
+def silver_all_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver of the default day with all six requested measures, as written."""
+    lake = _new_lake(spark, "silver_all_measures")
+    jobs.bronze_land_day(_landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+    jobs.silver_job(spark, lake, gq.DEFAULT_DAY, measures=REQUESTED_VARIABLES, target=lake.silver_all_measures)
+    return jobs.read_silver_day(spark, lake, gq.DEFAULT_DAY, REQUESTED_VARIABLES, lake.silver_all_measures)
+
+
+def refresh_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, build and register the default day; return its rows through table ``gold``."""
+    lake = _new_lake(spark, "refresh_day")
+    return jobs.refresh_day(spark, _landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+
+
+def replay_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the default day once, then rebuild it twice from stored bronze; return its gold rows."""
+    lake = _new_lake(spark, "replay_day")
+    jobs.bronze_land_day(_landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
+    jobs.replay_day(spark, lake, gq.DEFAULT_DAY)
+    return jobs.replay_day(spark, lake, gq.DEFAULT_DAY)
+
+
+def _backfilled_lake(spark: SparkSession, tables_dir: str, label: str) -> Lake:
+    lake = _new_lake(spark, label)
+    jobs.backfill(spark, kept_documents(_landings(spark, tables_dir)), lake, months_per_batch=BACKFILL_MONTHS)
+    return lake
+
+
+def backfill_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver and gold for every landed day; return all gold rows as written."""
+    return read_gold(spark, _backfilled_lake(spark, tables_dir, "backfill"))
+
+
+def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill a lake, register its gold folder as table ``gold`` and return the table."""
+    lake = _backfilled_lake(spark, tables_dir, "catalog")
+    jobs.register(spark, lake)
+    return spark.table("gold")
+
+
+def resume_backfill_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a backfill part-way (cancelling its Spark jobs), restart it, return the finished gold."""
+    from stratolake.plans.resume import backfill_with_interruption
+
+    lake = _new_lake(spark, "resume_backfill")
+    backfill_with_interruption(spark, kept_documents(_landings(spark, tables_dir)), lake, months_per_batch=BACKFILL_MONTHS)
+    return read_gold(spark, lake)
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divert invalid rows of every day to the quarantine; return the quarantined rows."""
+    lake = _new_lake(spark, "quarantine")
+    ensure_checkpoint_dir(spark)
+    return _quarantine_invalid_rows(spark, kept_documents(_landings(spark, tables_dir)), lake).invalid
+
+
+def compact_bronze_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land a month into bronze, compact it, and return the compact copy read back."""
+    lake = _new_lake(spark, "compact")
+    landings = _landings(spark, tables_dir).where((F.col("year") == "2025") & (F.col("month") == "06"))
+    kept = latest_landings(landings)
+    land_bronze(kept, lake)
+    return _compact_bronze_month(spark, kept_documents(landings), lake, "2025-06")
