@@ -239,3 +239,23 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
     failed_all = {d: reasons for rec in records.values() for d, reasons in rec["failed"].items()}
     report_all = [row for rec in records.values() for row in rec["report"]]
     return BackfillResult(written_all, failed_all, report_all)
+
+
+# DuckDB SQL for what the jobs write, appended to ``lake_build.LAKE_BUILD_SQL``
+# (default day 2025-06-15).
+SILVER_DAY_SQL = (
+    "SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date FROM silver "
+    "WHERE folder_day = DATE '2025-06-15'"
+)
+GOLD_DAY_SQL = (
+    "SELECT city, avg_temperature, max_temperature, total_precipitation, avg_windspeed, date FROM gold "
+    "WHERE date = DATE '2025-06-15'"
+)
+GOLD_ALL_DAYS_SQL = "SELECT city, avg_temperature, max_temperature, total_precipitation, avg_windspeed, date FROM gold"
+LANDING_MANIFEST_SQL = """
+SELECT city, max(doc_id) FILTER (WHERE rn = 1) AS doc_id, max(ingested_at) FILTER (WHERE rn = 1) AS ingested_at,
+       count(*) AS landings
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY ingested_at DESC, doc_id DESC) AS rn
+      FROM bronze_weather WHERE year = '2025' AND month = '06' AND day = '15')
+GROUP BY city
+"""

@@ -61,3 +61,15 @@ def quarantine_invalid_rows(spark: SparkSession, docs: DataFrame, lake: lk.Lake)
     invalid = spark.read.parquet(lake.quarantine).select(*QUARANTINE_COLUMNS)
     valid = spark.read.parquet(lake.silver).select(*SILVER_COLUMNS)
     return QuarantineSplit(valid, invalid, spark.read.parquet(f"{lake.quarantine}_documents"))
+
+
+# DuckDB SQL for the quarantined rows, appended to ``lake_build.LAKE_BUILD_SQL``.
+QUARANTINE_INVALID_ROWS_SQL = """
+SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date, folder_day, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN temperature_2m < -80 OR temperature_2m > 80 OR isnan(temperature_2m) THEN 'temperature_range' END,
+      CASE WHEN windspeed_10m < 0 OR windspeed_10m > 150 OR isnan(windspeed_10m) THEN 'windspeed_range' END,
+      CASE WHEN date <> folder_day THEN 'outside_day' END], lambda x: x IS NOT NULL) AS reasons
+  FROM deduped
+) WHERE len(reasons) > 0
+"""
