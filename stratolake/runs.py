@@ -28,6 +28,15 @@ from stratolake.schemas import REQUESTED_VARIABLES
 from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
 from stratolake.sources.lake import Lake, land_bronze, read_gold
+from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
+from stratolake.streaming.landing_log import append_to_log
+from stratolake.streaming.silver_stream import (
+    StreamLake,
+    latest_conditions,
+    start_silver_stream,
+    stream_gold,
+    stream_silver,
+)
 from stratolake.sources import tables
 
 
@@ -388,3 +397,62 @@ def compact_bronze_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = latest_landings(landings)
     land_bronze(kept, lake)
     return _compact_bronze_month(spark, kept_documents(landings), lake, "2025-06")
+
+
+# ------------------------------------------------------------------ streaming jobs
+
+# Log files consumed per micro-batch in the runnable streaming forms.
+FILES_PER_TRIGGER = 4
+
+
+def _silver_stream_lake(spark: SparkSession, tables_dir: str, label: str) -> StreamLake:
+    """Append the landing table to a new landing log and run the silver stream over it to the end."""
+    root = fresh_lake(spark, label)
+    log = f"{root}/landing_log"
+    append_to_log(_landings(spark, tables_dir), log, "ingested_at")
+    lake = StreamLake(f"{root}/stream")
+    start_silver_stream(spark, log, lake, FILES_PER_TRIGGER).awaitTermination()
+    return lake
+
+
+def streaming_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver maintained from the landings read as a stream; the final silver."""
+    return stream_silver(spark, _silver_stream_lake(spark, tables_dir, "streaming_silver"))
+
+
+def streaming_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold revised from the landings read as a stream; the final gold."""
+    return stream_gold(spark, _silver_stream_lake(spark, tables_dir, "streaming_rollup"))
+
+
+def streaming_latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the most recent reading among kept landings, after streaming all landings."""
+    return latest_conditions(spark, _silver_stream_lake(spark, tables_dir, "streaming_latest"))
+
+
+def streaming_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for every landing that breaks a rule, streamed into a Parquet sink."""
+    root = fresh_lake(spark, "streaming_alerts")
+    log = f"{root}/landing_log"
+    append_to_log(_landings(spark, tables_dir), log, "ingested_at")
+    start_alert_stream(spark, log, f"{root}/alerts", f"{root}/_checkpoint", FILES_PER_TRIGGER).awaitTermination()
+    return spark.read.parquet(f"{root}/alerts").select("doc_id", "city", "folder_day", "ingested_at", "reasons")
+
+
+def streaming_request_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly fetch error rates from the attempts read as a stream."""
+    root = fresh_lake(spark, "streaming_errors")
+    log = f"{root}/fetch_log"
+    append_to_log(tables.fetch_requests(spark, tables_dir), log, "requested_at")
+    start_error_rate_stream(spark, log, f"{root}/partials", f"{root}/_checkpoint", FILES_PER_TRIGGER).awaitTermination()
+    return error_rates(spark, f"{root}/partials")
+
+
+def resume_stream_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the silver stream part-way, let more landings arrive, restart it; the final silver."""
+    from stratolake.streaming.resume import stop_and_resume
+
+    root = fresh_lake(spark, "resume_stream")
+    lake = StreamLake(f"{root}/stream")
+    stop_and_resume(spark, _landings(spark, tables_dir), f"{root}/landing_log", lake, FILES_PER_TRIGGER)
+    return stream_silver(spark, lake)
