@@ -20,13 +20,14 @@ from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
 from stratolake.plans.lake_build import gold_from_landings, silver_from_landings
-from stratolake.plans import jobs
+from stratolake.plans import jobs, models
 from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
 from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
 from stratolake.schemas import REQUESTED_VARIABLES
 from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
+from stratolake.operators.rollup import daily_rollup
 from stratolake.sources.lake import Lake, land_bronze, read_gold
 from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
 from stratolake.streaming.landing_log import append_to_log
@@ -456,3 +457,32 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = StreamLake(f"{root}/stream")
     stop_and_resume(spark, _landings(spark, tables_dir), f"{root}/landing_log", lake, FILES_PER_TRIGGER)
     return stream_silver(spark, lake)
+
+
+# ------------------------------------------------------------------ models
+
+
+def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out next-day mean temperature forecasts per city-day, with the persistence baseline."""
+    ensure_checkpoint_dir(spark)
+    return models.next_day_temperature_forecast(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def rain_tomorrow_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out rain-tomorrow probabilities per city-day."""
+    ensure_checkpoint_dir(spark)
+    build = silver_from_landings(_landings(spark, tables_dir))
+    return models.rain_tomorrow_classifier(daily_rollup(build.silver), build.silver, tables.locations(spark, tables_dir))
+
+
+def city_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate types of cities from their seasonal profiles (k-means)."""
+    ensure_checkpoint_dir(spark)
+    return models.city_climate_clusters(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+def sensor_fault_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and days of kept landings that look like feed faults, against each city's history."""
+    readings = br.typed_readings(_landings(spark, tables_dir))
+    history = merge_legacy_archive(spark, tables_dir)
+    return models.sensor_fault_detection(readings, history)
