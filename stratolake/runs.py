@@ -28,6 +28,7 @@ from stratolake.schemas import REQUESTED_VARIABLES
 from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
+from stratolake.sources.fetch import fetch_responses, replay_transport
 from stratolake.sources.lake import Lake, land_bronze, read_gold
 from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
 from stratolake.streaming.landing_log import append_to_log
@@ -486,3 +487,18 @@ def sensor_fault_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = br.typed_readings(_landings(spark, tables_dir))
     history = merge_legacy_archive(spark, tables_dir)
     return models.sensor_fault_detection(readings, history)
+
+
+def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the default day's request plan on executors, answered from the landed responses.
+
+    The offline transport replays each city's kept landing for the day, so
+    the plan, executor-side fetching and response checks all run without a
+    network; cities without a landing come back as HTTP 404 rows.
+    """
+    day = gq.DEFAULT_DAY
+    plan = fr.request_plan(tables.locations(spark, tables_dir), day)
+    landed = kept_documents(_landings(spark, tables_dir)).where(F.col("folder_day") == F.lit(day))
+    archived = plan.join(landed.select("city", F.col("body").alias("archived_body")), "city", "left")
+    fetched = fetch_responses(archived, replay_transport, on_error="keep")
+    return fetched.select("city", "start_date", "status", "body", "error", "elapsed_ms")
