@@ -97,13 +97,16 @@ def as_date(day) -> dt.date:
 def write_partitions(rows: DataFrame, path: str, partition_by: str | list[str], fmt: str = "parquet", sort_within=()) -> None:
     """Replace exactly the partitions present in ``rows`` (dynamic overwrite).
 
-    ``rebalance`` (an AQE hint) evens out file sizes without sending a whole
-    partition value to one task, unlike ``repartition(partition column)``.
+    ``rebalance`` on the partition columns gathers each partition value into
+    few tasks, so a day becomes one or a few files instead of one file per
+    writing task; AQE splits a value whose data is skewed and merges small
+    ones.  Unlike ``repartition(partition column)`` it never forces a huge
+    day through a single task.  Rows are sorted by the partition columns
+    first, which is the order the writer needs, then by ``sort_within`` for
+    data skipping inside files.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    out = rows.hint("rebalance")
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    out = rows.hint("rebalance", *cols).sortWithinPartitions(*cols, *sort_within)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
