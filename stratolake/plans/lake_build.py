@@ -11,6 +11,7 @@ shuffle join when it is not small).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,8 +64,22 @@ def silver_from_landings(landings: DataFrame, measures=MEASURES) -> SilverBuild:
     return build_silver(kept_documents(landings), measures)
 
 
-def gold_from_landings(landings: DataFrame) -> DataFrame:
-    """Gold of every landed day that passes its gates."""
+def landings_of_day(landings: DataFrame, day) -> DataFrame:
+    """Landings whose folder names ``day``: a filter on the text parts, pushed into the scan.
+
+    Gold rows of day D come only from D's folder (gates are per day), so
+    questions about one day need to read and parse only that day.
+    """
+    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return landings.where(
+        (F.col("year") == f"{d.year:04d}") & (F.col("month") == f"{d.month:02d}") & (F.col("day") == f"{d.day:02d}")
+    )
+
+
+def gold_from_landings(landings: DataFrame, day=None) -> DataFrame:
+    """Gold of every landed day that passes its gates (only ``day`` when given)."""
+    if day is not None:
+        landings = landings_of_day(landings, day)
     return daily_rollup(silver_from_landings(landings).silver)
 
 

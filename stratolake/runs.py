@@ -42,9 +42,12 @@ from stratolake.streaming.silver_stream import (
 from stratolake.sources import tables
 
 
-def gold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold of every landed day that passes its gates, derived from ``bronze_weather``."""
-    return gold_from_landings(tables.bronze_weather(spark, tables_dir))
+def gold_table(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
+    """Gold of every landed day that passes its gates, derived from ``bronze_weather``.
+
+    With ``day`` only that day's landings are read and parsed.
+    """
+    return gold_from_landings(tables.bronze_weather(spark, tables_dir), day)
 
 
 def gold_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,23 +55,23 @@ def gold_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.day_snapshot(gold_table(spark, tables_dir))
+    return gq.day_snapshot(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def hottest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.hottest_city(gold_table(spark, tables_dir))
+    return gq.hottest_city(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def coldest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.coldest_city(gold_table(spark, tables_dir))
+    return gq.coldest_city(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def cities_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.cities_by_temperature(gold_table(spark, tables_dir))
+    return gq.cities_by_temperature(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def cities_by_windspeed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.cities_by_windspeed(gold_table(spark, tables_dir))
+    return gq.cities_by_windspeed(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def rainy_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def rainy_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_avg_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.overall_avg_temperature(gold_table(spark, tables_dir))
+    return gq.overall_avg_temperature(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def record_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def windspeed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gq.compare_cities(gold_table(spark, tables_dir))
+    return gq.compare_cities(gold_table(spark, tables_dir, gq.DEFAULT_DAY))
 
 
 def hot_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
