@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def process_date(logical_date: Column) -> Column:
     return F.date_sub(logical_date, 1)
 
 
+def yesterday_utc(now: dt.datetime | None = None) -> dt.date:
+    """The day before today in UTC, resolved once per run and passed to every stage."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return (now.astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a zoned TIMESTAMP, whatever the session zone."""
     micros_per_day = 86_400_000_000

@@ -71,13 +71,15 @@ def _build_day(spark: SparkSession, docs: DataFrame, day: dt.date, measures) ->
     return staged, report
 
 
-def silver_job(spark: SparkSession, lake: lk.Lake, day, measures=MEASURES, target: str | None = None) -> DayOutcome:
+def silver_job(spark: SparkSession, lake: lk.Lake, day, measures=MEASURES, target: str | None = None,
+               fail_on_duplicates: bool = False) -> DayOutcome:
     """Turn one day of bronze into validated silver and write that day's partition.
 
     Fails (``QualityGateError``) before writing on malformed JSON, a row
     outside the day, or a range violation; succeeds without writing when the
     day has no documents or no rows.  The NULL profile and duplicate-key
-    counts are in the returned report.
+    counts are in the returned report.  With ``fail_on_duplicates`` the
+    day also fails when a (city, hour) key repeats before dedup.
     """
     d = lk.as_date(day)
     docs = lk.read_bronze_day(spark, lake, d)
@@ -88,6 +90,8 @@ def silver_job(spark: SparkSession, lake: lk.Lake, day, measures=MEASURES, targe
         return DayOutcome(d, "skipped", reasons=["no documents"])
     if report["reasons"]:
         raise QualityGateError(f"silver gate failed for {d}: {', '.join(report['reasons'])}")
+    if fail_on_duplicates and report["duplicate_keys"] > 0:
+        raise QualityGateError(f"silver gate failed for {d}: {report['duplicate_keys']} repeated (city, hour) keys")
     if report["rows"] == 0:
         return DayOutcome(d, "skipped", reasons=["no rows"], report=report)
     kept = staged.where(F.col("pos").isNotNull() & F.col("first_at_hour")).select(*silver_columns(measures))

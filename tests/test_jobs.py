@@ -115,3 +115,21 @@ def test_compacted_month_keeps_every_body(spark, lake):
     assert got == {("Alpha", "2025-06-01"): rows[0][6], ("Beta", "2025-06-02"): rows[1][6]}
     docs = jobs.lk.read_bronze_day(spark, lake, "2025-06-01")
     assert [r["body"] for r in docs.collect()] == [rows[0][6]]
+
+
+def test_duplicate_gate_counts_keys_before_dedup(spark, lake):
+    # One made-up document repeating the same hour three times.
+    doc = '{"hourly": {"time": ["2025-08-01T05:00", "2025-08-01T05:00", "2025-08-01T05:00"], "temperature_2m": [1, 2, 3]}}'
+    jobs.bronze_land_day(landings_frame(spark, [landing(1, "Alpha", "2025-08-01", doc)]), lake, "2025-08-01").count()
+    outcome = jobs.silver_job(spark, lake, "2025-08-01")
+    assert outcome.report["duplicate_keys"] == 1 and outcome.report["surplus_rows"] == 2
+    assert [r["temperature_2m"] for r in read_silver(spark, lake).collect()] == [1.0]
+    with pytest.raises(QualityGateError):
+        jobs.silver_job(spark, lake, "2025-08-01", fail_on_duplicates=True)
+
+
+def test_process_day_is_yesterday_in_utc():
+    from stratolake.functions.timeparse import yesterday_utc
+
+    assert yesterday_utc(dt.datetime(2024, 3, 1, 0, 30, tzinfo=dt.timezone.utc)) == dt.date(2024, 2, 29)
+    assert yesterday_utc(dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone(dt.timedelta(hours=9)))) == dt.date(2023, 12, 30)
