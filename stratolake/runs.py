@@ -50,6 +50,13 @@ def gold_table(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     return gold_from_landings(tables.bronze_weather(spark, tables_dir), day)
 
 
+def hottest_city_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hottest city on the most recent day present in gold."""
+    gold = gold_table(spark, tables_dir)
+    latest = gold.agg(F.max("date").alias("d")).collect()[0]["d"]
+    return gq.hottest_city(gold_table(spark, tables_dir, latest), latest) if latest else gq.hottest_city(gold)
+
+
 def gold_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gq.gold_all(gold_table(spark, tables_dir))
 
