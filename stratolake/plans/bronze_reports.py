@@ -40,6 +40,15 @@ def duplicate_key_report(landings: DataFrame) -> DataFrame:
     return _duplicate_key_report(silver_from_landings(landings).report)
 
 
+def failed_day_report(landings: DataFrame) -> DataFrame:
+    """Days whose kept landings break a silver gate, with the rules broken and the counts behind them."""
+    report = silver_from_landings(landings).report
+    return report.where(F.size("reasons") > 0).select(
+        F.col("folder_day").alias("date"), "reasons", "invalid_documents", "outside_day",
+        "temperature_violations", "windspeed_violations",
+    )
+
+
 def _city_days(landings: DataFrame) -> DataFrame:
     """One row per (city, folder_day) with its landing and invalid-body counts."""
     return landings.groupBy(*CITY_DAY).agg(
@@ -278,3 +287,26 @@ typed_pos AS (
 )
 SELECT *, kept_avg IS DISTINCT FROM previous_avg AS changed FROM pairs
 """
+
+FAILED_DAY_REPORT_SQL = """
+, invalid AS (SELECT folder_day, count(*) FILTER (WHERE NOT valid_json) AS invalid_documents FROM kept GROUP BY folder_day),
+counts AS (
+  SELECT folder_day,
+         count(*) FILTER (WHERE date <> folder_day) AS outside_day,
+         count(*) FILTER (WHERE temperature_2m < -80 OR temperature_2m > 80 OR isnan(temperature_2m)) AS temperature_violations,
+         count(*) FILTER (WHERE windspeed_10m < 0 OR windspeed_10m > 150 OR isnan(windspeed_10m)) AS windspeed_violations
+  FROM deduped GROUP BY folder_day
+), days AS (
+  SELECT i.folder_day, i.invalid_documents, coalesce(c.outside_day, 0) AS outside_day,
+         coalesce(c.temperature_violations, 0) AS temperature_violations,
+         coalesce(c.windspeed_violations, 0) AS windspeed_violations
+  FROM invalid i LEFT JOIN counts c USING (folder_day)
+)
+SELECT folder_day AS date,
+       list_filter([CASE WHEN invalid_documents > 0 THEN 'invalid_json' END, CASE WHEN outside_day > 0 THEN 'outside_day' END,
+                    CASE WHEN temperature_violations > 0 THEN 'temperature_range' END,
+                    CASE WHEN windspeed_violations > 0 THEN 'windspeed_range' END], lambda x: x IS NOT NULL) AS reasons,
+       invalid_documents, outside_day, temperature_violations, windspeed_violations
+FROM days
+WHERE invalid_documents + outside_day + temperature_violations + windspeed_violations > 0
+"""

@@ -1,4 +1,4 @@
-"""Analyses of gold and silver beyond the fixed reference questions.
+"""Analyses of gold and silver beyond the fixed daily questions.
 
 Per-city statistics are computed with a grouped aggregate and joined back,
 not with whole-city windows; windows are used only where the partition is a

@@ -137,7 +137,7 @@ def city_days_by_temperature(gold: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL for the questions above, with the reference defaults filled in.
+# DuckDB SQL for the questions above, with the default parameters filled in.
 GOLD_ALL_SQL = "SELECT city, avg_temperature, max_temperature, total_precipitation, avg_windspeed, date FROM gold"
 DAY_SNAPSHOT_SQL = "SELECT city, avg_temperature, max_temperature FROM gold WHERE date = DATE '2025-06-15'"
 HOTTEST_CITY_SQL = (

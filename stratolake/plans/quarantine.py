@@ -31,12 +31,17 @@ class QuarantineSplit:
     invalid_documents: DataFrame
 
 
+def _tagged(staged: DataFrame) -> DataFrame:
+    """Deduplicated candidate rows with the list of row rules each breaks."""
+    kept = staged.where(F.col("pos").isNotNull() & F.col("first_at_hour"))
+    reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull())
+    return kept.withColumn("reasons", reasons)
+
+
 def split_rows(docs: DataFrame, measures=MEASURES) -> QuarantineSplit:
     """Split candidate rows into valid silver rows, quarantined rows with reasons, and bad documents."""
     cand = candidate_rows(docs, measures)
-    kept = cand.where(F.col("pos").isNotNull() & F.col("first_at_hour"))
-    reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull())
-    tagged = kept.withColumn("reasons", reasons)
+    tagged = _tagged(cand)
     invalid = tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
     valid = tagged.where(F.size("reasons") == 0).select(*SILVER_COLUMNS)
     bad_docs = cand.where(~F.col("valid_json")).select("doc_id", "city", "folder_day")
@@ -51,9 +56,7 @@ def quarantine_invalid_rows(spark: SparkSession, docs: DataFrame, lake: lk.Lake)
     """
     ensure_checkpoint_dir(spark)
     staged = candidate_rows(docs).checkpoint()
-    kept = staged.where(F.col("pos").isNotNull() & F.col("first_at_hour"))
-    reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull())
-    tagged = kept.withColumn("reasons", reasons)
+    tagged = _tagged(staged)
     lk.write_partitions(tagged.where(F.size("reasons") == 0).select(*SILVER_COLUMNS), lake.silver, "date")
     lk.write_partitions(tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS), lake.quarantine, "folder_day")
     bad = staged.where(~F.col("valid_json")).select("doc_id", "city", "folder_day")

@@ -137,6 +137,10 @@ def range_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return br.range_violation_report(_landings(spark, tables_dir))
 
 
+def failed_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return br.failed_day_report(_landings(spark, tables_dir))
+
+
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return br.duplicate_key_report(_landings(spark, tables_dir))
 

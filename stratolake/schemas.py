@@ -21,7 +21,7 @@ REQUESTED_VARIABLES = (
 TEMPERATURE_BOUNDS = (-80.0, 80.0)
 WINDSPEED_BOUNDS = (0.0, 150.0)
 
-# The hot-day threshold used by the reference queries (degrees Celsius).
+# The hot-day threshold of the standard daily questions (degrees Celsius).
 HOT_DAY_THRESHOLD = 30.0
 
 # Mean Earth radius for great-circle distances, in kilometres.

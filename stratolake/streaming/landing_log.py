@@ -48,16 +48,17 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def append_to_log(rows: DataFrame, path: str, time_column: str, files_per_month: int = 1) -> None:
-    """Append rows to a log folder, one file per arrival month (UTC) per writer task.
+def append_to_log(rows: DataFrame, path: str, time_column: str) -> None:
+    """Append rows to a log folder partitioned by arrival month (UTC).
 
-    Rows are sorted by arrival time inside each file, and files are grouped
-    by arrival month so a stream that reads a few files per trigger sees
+    ``rebalance`` on the month keeps a month in one or a few files (AQE
+    splits a large month across tasks), rows are sorted by arrival time
+    inside each file, so a stream reading a few files per trigger sees
     landings roughly in arrival order.
     """
     arrival = F.date_format(utc_date(F.col(time_column)), "yyyy-MM")
-    out = rows.withColumn("arrival_month", arrival)
-    out = out.repartition(files_per_month, "arrival_month").sortWithinPartitions("arrival_month", time_column)
+    out = rows.withColumn("arrival_month", arrival).hint("rebalance", "arrival_month")
+    out = out.sortWithinPartitions("arrival_month", time_column)
     out.write.mode("append").partitionBy("arrival_month").parquet(path)
 
 

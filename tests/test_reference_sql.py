@@ -27,7 +27,7 @@ GOLD_QUESTIONS = [
     "rainy_city_days", "overall_avg_temperature", "record_temperature", "temperature_trend", "windspeed_trend",
     "compare_cities", "hot_city_days", "city_averages", "warmest_day", "city_days_by_temperature",
 ]
-LAKE_REPORTS = ["typed_readings", "null_profile", "range_violation_report", "duplicate_key_report"]
+LAKE_REPORTS = ["typed_readings", "null_profile", "range_violation_report", "duplicate_key_report", "failed_day_report"]
 BRONZE_REPORTS = [
     "bronze_latest_documents", "city_day_gaps", "city_coverage_summary", "late_arrival_report",
     "schema_drift_report", "landing_revision_report",
