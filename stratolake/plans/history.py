@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratolake.operators.rollup import daily_rollup
 from stratolake.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
+from stratolake.sources.lake import write_partitions
 
 
 def legacy_order() -> list:
@@ -45,6 +46,16 @@ def merge_legacy_archive(silver: DataFrame, legacy: DataFrame) -> DataFrame:
     return bronze.unionByName(fill)
 
 
+def write_merged_history(merged: DataFrame, lake) -> None:
+    """Write merged rows into the lake's silver folder, replacing the dates they cover.
+
+    Every written date holds the full merged content of that date, so a
+    rerun of the merge replaces each date with identical rows: rerunning
+    changes nothing, and no city-day ever mixes sources.
+    """
+    write_partitions(merged, lake.silver, "date", sort_within=("city", "timestamp"))
+
+
 def legacy_conflict_report(legacy: DataFrame) -> DataFrame:
     """Archive city-hours holding two or more distinct rows, with the temperature the merge keeps."""
     columns = legacy.columns

@@ -24,7 +24,7 @@ from stratolake.plans import jobs, models
 from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
 from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
-from stratolake.schemas import REQUESTED_VARIABLES
+from stratolake.schemas import REQUESTED_VARIABLES, SILVER_SCHEMA
 from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
@@ -301,6 +301,14 @@ def nearby_city_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the archive into silver, write it into a new lake's silver folder and read it back."""
+    lake = _new_lake(spark, "merge_legacy")
+    history.write_merged_history(_merged_history(spark, tables_dir), lake)
+    columns = [*SILVER_SCHEMA.fieldNames(), "origin"]
+    return spark.read.parquet(lake.silver).select(*columns)
+
+
+def _merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.merge_legacy_archive(silver_table(spark, tables_dir), tables.legacy_hourly(spark, tables_dir))
 
 
@@ -309,7 +317,7 @@ def legacy_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_from_merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.gold_from_merged_history(merge_legacy_archive(spark, tables_dir))
+    return history.gold_from_merged_history(_merged_history(spark, tables_dir))
 
 
 def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,8 +507,7 @@ def city_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_fault_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and days of kept landings that look like feed faults, against each city's history."""
     readings = br.typed_readings(_landings(spark, tables_dir))
-    history = merge_legacy_archive(spark, tables_dir)
-    return models.sensor_fault_detection(readings, history)
+    return models.sensor_fault_detection(readings, _merged_history(spark, tables_dir))
 
 
 def api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:

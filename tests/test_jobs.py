@@ -133,3 +133,28 @@ def test_process_day_is_yesterday_in_utc():
 
     assert yesterday_utc(dt.datetime(2024, 3, 1, 0, 30, tzinfo=dt.timezone.utc)) == dt.date(2024, 2, 29)
     assert yesterday_utc(dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone(dt.timedelta(hours=9)))) == dt.date(2023, 12, 30)
+
+
+def test_merged_history_rerun_changes_nothing(spark, lake):
+    from stratolake.plans import history
+
+    silver = spark.createDataFrame(
+        [("Alpha", dt.datetime(2025, 1, 1, 0), 1.0, 0.0, 2.0, dt.date(2025, 1, 1))],
+        "city string, timestamp timestamp_ntz, temperature_2m double, precipitation double, windspeed_10m double, date date",
+    )
+    legacy = spark.createDataFrame(
+        [
+            ("Alpha", dt.datetime(2025, 1, 1, 1), 9.0, 0.0, 2.0, "archive_v1", dt.datetime(2025, 2, 1)),
+            ("Alpha", dt.datetime(2024, 12, 31, 5), 3.0, 0.0, 2.0, "archive_v1", dt.datetime(2025, 2, 1)),
+            ("Alpha", dt.datetime(2024, 12, 31, 5), 4.0, 0.0, 2.0, "manual_fix", dt.datetime(2025, 2, 3)),
+        ],
+        "city string, timestamp timestamp_ntz, temperature_2m double, precipitation double, windspeed_10m double, "
+        "source string, loaded_at timestamp",
+    )
+    merged = history.merge_legacy_archive(silver, legacy)
+    history.write_merged_history(merged, lake)
+    first = sorted(tuple(r) for r in spark.read.parquet(lake.silver).collect())
+    history.write_merged_history(merged, lake)
+    assert sorted(tuple(r) for r in spark.read.parquet(lake.silver).collect()) == first
+    by_day = {(r.date.isoformat(), r.origin, r.temperature_2m) for r in spark.read.parquet(lake.silver).collect()}
+    assert by_day == {("2025-01-01", "bronze", 1.0), ("2024-12-31", "legacy", 4.0)}
