@@ -263,3 +263,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY ingested_at DESC,
       FROM bronze_weather WHERE year = '2025' AND month = '06' AND day = '15')
 GROUP BY city
 """
+
+SILVER_ALL_MEASURES_DAY_SQL = (
+    "SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date, apparent_temperature, "
+    "relativehumidity_2m, surface_pressure FROM silver WHERE folder_day = DATE '2025-06-15'"
+)

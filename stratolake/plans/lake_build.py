@@ -83,12 +83,22 @@ def gold_from_landings(landings: DataFrame, day=None) -> DataFrame:
     return daily_rollup(silver_from_landings(landings).silver)
 
 
-# Reference SQL (DuckDB dialect) for the lake build, over the raw table
-# bronze_weather registered as a view.  Queries over gold prefix it as a
-# WITH clause.  It states the same rules in plain SQL: latest landing per
-# city-day, strict hour parsing, lowest position per (city, hour), whole-day
-# gates on invalid JSON, range and outside-day rows; exact decimal sums.
-LAKE_BUILD_SQL = r"""
+def lake_build_sql(measures=MEASURES) -> str:
+    """Reference SQL (DuckDB dialect) for the lake build over the raw table ``bronze_weather``.
+
+    Queries over gold prefix it as a WITH clause.  It states the same rules
+    in plain SQL: latest landing per city-day, strict hour parsing, lowest
+    position per (city, hour), whole-day gates on invalid JSON, range and
+    outside-day rows; exact decimal sums.  ``silver`` carries ``measures``.
+    """
+    arrays = ",\n".join(
+        f"         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.{m}') AS VARCHAR[]) END AS {m}_arr"
+        for m in measures
+    )
+    array_names = ", ".join(f"{m}_arr" for m in measures)
+    typed = ",\n".join(f"         TRY_CAST({m}_arr[pos + 1] AS DOUBLE) AS {m}" for m in measures)
+    silver_cols = ", ".join(silver_columns(measures))
+    return f"""
 WITH landed AS (
   SELECT doc_id, city, body,
          make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS folder_day,
@@ -97,21 +107,17 @@ WITH landed AS (
 ), kept AS (
   SELECT doc_id, city, folder_day, json_valid(body) AS valid_json,
          CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) END AS t_arr,
-         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.temperature_2m') AS VARCHAR[]) END AS temp_arr,
-         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.precipitation') AS VARCHAR[]) END AS rain_arr,
-         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.windspeed_10m') AS VARCHAR[]) END AS wind_arr
+{arrays}
   FROM landed WHERE rn = 1
 ), positions AS (
-  SELECT doc_id, city, folder_day, t_arr, temp_arr, rain_arr, wind_arr,
+  SELECT doc_id, city, folder_day, t_arr, {array_names},
          unnest(range(0, coalesce(len(t_arr), 0))) AS pos
   FROM kept
 ), typed AS (
   SELECT doc_id, city, folder_day, CAST(pos AS INT) AS pos,
-         CASE WHEN regexp_full_match(t_arr[pos + 1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+         CASE WHEN regexp_full_match(t_arr[pos + 1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
               THEN CAST(TRY_STRPTIME(t_arr[pos + 1], '%Y-%m-%dT%H:%M') AS TIMESTAMP) END AS timestamp,
-         TRY_CAST(temp_arr[pos + 1] AS DOUBLE) AS temperature_2m,
-         TRY_CAST(rain_arr[pos + 1] AS DOUBLE) AS precipitation,
-         TRY_CAST(wind_arr[pos + 1] AS DOUBLE) AS windspeed_10m
+{typed}
   FROM positions
 ), deduped AS (
   SELECT *, CAST(timestamp AS DATE) AS date FROM (
@@ -126,7 +132,7 @@ WITH landed AS (
      OR temperature_2m < -80 OR temperature_2m > 80 OR isnan(temperature_2m)
      OR windspeed_10m < 0 OR windspeed_10m > 150 OR isnan(windspeed_10m)
 ), silver AS (
-  SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date, folder_day
+  SELECT {silver_cols}, folder_day
   FROM deduped WHERE folder_day NOT IN (SELECT folder_day FROM failed_days)
 ), gold AS (
   SELECT city, avg(CAST(temperature_2m AS DECIMAL(38, 10))) AS avg_temperature, max(temperature_2m) AS max_temperature,
@@ -137,3 +143,6 @@ WITH landed AS (
   FROM silver GROUP BY city, date
 )
 """
+
+
+LAKE_BUILD_SQL = lake_build_sql()
