@@ -226,8 +226,7 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
                 F.col("pos").isNotNull() & F.col("first_at_hour") & F.col("folder_day").isin(written)
             ).select(*silver_columns(measures))
             lk.write_partitions(rows, lake.silver, "date", sort_within=("city", "timestamp"))
-            silver = spark.read.schema(SILVER_SCHEMA).parquet(lake.silver).where(F.col("date").isin(written))
-            lk.write_partitions(daily_rollup(silver), lake.gold, "date", sort_within=("city",))
+            lk.write_partitions(daily_rollup(rows), lake.gold, "date", sort_within=("city",))
         _mark_batch(
             spark,
             lake,
