@@ -105,9 +105,9 @@ def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
     passing = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
     if passing:
         rows = staged.where(F.col("pos").isNotNull() & F.col("first_at_hour") & F.col("folder_day").isin(passing))
-        lk.write_partitions(rows.select(*SILVER_COLUMNS), lake.silver, "date")
-        silver = spark.read.schema(SILVER_SCHEMA).parquet(lake.silver).where(F.col("date").isin(passing))
-        lk.write_partitions(daily_rollup(silver), lake.gold, "date")
+        rows = rows.select(*SILVER_COLUMNS)
+        lk.write_partitions(rows, lake.silver, "date")
+        lk.write_partitions(daily_rollup(rows), lake.gold, "date")
     status = [
         (not r["reasons"] and r["rows"] > 0, list(r["reasons"]), int(r["rows"]), int(batch_id), r["folder_day"])
         for r in report
