@@ -18,7 +18,11 @@ from stratolake.plans import fetch_reports as fr
 from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
-from stratolake.plans.lake_build import LAKE_BUILD_SQL
+from stratolake.plans import jobs
+from stratolake.plans.compaction import COMPACT_BRONZE_MONTH_SQL
+from stratolake.plans.lake_build import LAKE_BUILD_SQL, lake_build_sql
+from stratolake.plans.quarantine import QUARANTINE_INVALID_ROWS_SQL
+from stratolake.schemas import REQUESTED_VARIABLES
 
 TABLES = ("locations", "bronze_weather", "fetch_requests", "legacy_hourly", "dag_runs")
 
@@ -139,3 +143,25 @@ def test_matches_reference_sql(spark, duck, tables_dir, name):
 def test_small_tables_without_the_default_day(spark, small_dir, name):
     """The sample has no landing on the default day: day questions give no row (or one NULL row)."""
     _compare(spark, _duck(small_dir), small_dir, name)
+
+
+WRITING_JOBS = {
+    "silver_job": lambda: LAKE_BUILD_SQL + jobs.SILVER_DAY_SQL,
+    "silver_all_measures": lambda: lake_build_sql(REQUESTED_VARIABLES) + jobs.SILVER_ALL_MEASURES_DAY_SQL,
+    "gold_job": lambda: LAKE_BUILD_SQL + jobs.GOLD_DAY_SQL,
+    "bronze_land_day": lambda: jobs.LANDING_MANIFEST_SQL,
+    "quarantine_invalid_rows": lambda: LAKE_BUILD_SQL + QUARANTINE_INVALID_ROWS_SQL,
+    "compact_bronze_month": lambda: LAKE_BUILD_SQL + COMPACT_BRONZE_MONTH_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_JOBS))
+def test_writing_jobs_match_reference_sql(spark, duck, tables_dir, name):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = getattr(runs, name)(spark, tables_dir)
+    expected = duck.execute(WRITING_JOBS[name]()).fetchall()
+    assert [c.lower() for c in got.columns] == [d[0].lower() for d in duck.description]
+    got_rows, expected_rows = _rows(got.collect()), _rows(expected)
+    assert len(got_rows) == len(expected_rows)
+    for g, e in zip(got_rows, expected_rows):
+        assert _same(g, e), (g, e)
