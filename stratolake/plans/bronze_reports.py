@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.jsondoc import compact_json, is_valid_json
 from stratolake.functions.timeparse import folder_day, month_start, utc_date
-from stratolake.operators.landings import CITY_DAY, bronze_latest_documents
+from stratolake.operators.landings import CITY_DAY
+from stratolake.operators.landings import bronze_latest_documents as _bronze_latest_documents
 from stratolake.operators.quality import duplicate_key_report as _duplicate_key_report
 from stratolake.operators.quality import null_profile as _null_profile
 from stratolake.operators.quality import range_violation_report as _range_violation_report
@@ -20,6 +21,11 @@ from stratolake.operators.readings import explode_positions, parse_documents, ty
 from stratolake.plans.lake_build import kept_documents, silver_from_landings
 
 
+def bronze_latest_documents(landings: DataFrame) -> DataFrame:
+    """One row per city-day: the landing the bronze folder keeps and how many it replaced."""
+    return _bronze_latest_documents(landings)
+
+
 def typed_readings(landings: DataFrame) -> DataFrame:
     """Every position of every kept document, typed, before dedup and checks."""
     return _typed_readings(kept_documents(landings))
