@@ -27,7 +27,9 @@ from stratolake.plans.lake_build import silver_columns
 from stratolake.schemas import GOLD_SCHEMA, MEASURES, REQUESTED_VARIABLES, SILVER_SCHEMA
 from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import lake as lk
+from stratolake.plans.fetch_reports import request_plan
 from stratolake.sources.catalog import register_gold
+from stratolake.sources.fetch import fetch_responses
 
 
 @dataclass
@@ -62,6 +64,24 @@ def bronze_land_day(landings: DataFrame, lake: lk.Lake, day) -> DataFrame:
     ).select("city", F.col("_kept.doc_id").alias("doc_id"), F.col("_kept.ingested_at").alias("ingested_at"), "landings")
 
 
+def ingest_day(spark: SparkSession, locations: DataFrame, lake: lk.Lake, day, transport, concurrency: int | None = None) -> DataFrame:
+    """Fetch one day for every active location on executors and land the responses as bronze.
+
+    The responses are fetched once into a reliable checkpoint (so landing and
+    the returned list never repeat requests), then written as the day's
+    bronze files.  An HTTP error or a non-JSON body fails the job before
+    anything is landed.  Returns the cities done with their status and
+    request time.
+    """
+    ensure_checkpoint_dir(spark)
+    d = lk.as_date(day)
+    fetched = fetch_responses(request_plan(locations, d), transport, concurrency, on_error="raise").checkpoint()
+    y, m, dd = f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}"
+    landed = fetched.select("city", F.lit(y).alias("year"), F.lit(m).alias("month"), F.lit(dd).alias("day"), "body")
+    lk.land_bronze(landed, lake)
+    return fetched.select("city", "start_date", "status", "elapsed_ms")
+
+
 def _build_day(spark: SparkSession, docs: DataFrame, day: dt.date, measures) -> tuple[DataFrame, dict]:
     """Parse a day's documents once (checkpointed) and compute its one-row report."""
     ensure_checkpoint_dir(spark)

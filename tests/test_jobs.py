@@ -158,3 +158,29 @@ def test_merged_history_rerun_changes_nothing(spark, lake):
     assert sorted(tuple(r) for r in spark.read.parquet(lake.silver).collect()) == first
     by_day = {(r.date.isoformat(), r.origin, r.temperature_2m) for r in spark.read.parquet(lake.silver).collect()}
     assert by_day == {("2025-01-01", "bronze", 1.0), ("2024-12-31", "legacy", 4.0)}
+
+
+def test_ingest_day_fetches_once_and_lands_bronze(spark, lake):
+    from stratolake.sources.fetch import FetchError
+
+    locations = spark.createDataFrame(
+        [("Alpha", "X", 1.0, 2.0, True), ("Beta", None, 3.0, 4.0, True), ("Gamma", "X", 5.0, 6.0, False)],
+        "city string, country string, lat double, lon double, active boolean",
+    )
+    # Made-up archive answers keyed by city, served by an in-process transport.
+    answers = {"Alpha": body("2025-09-01", [10.0]), "Beta": body("2025-09-01", [20.0])}
+
+    def transport(request):
+        return 200, answers[request["city"]]
+
+    done = jobs.ingest_day(spark, locations, lake, "2025-09-01", transport)
+    assert sorted((r.city, r.status) for r in done.collect()) == [("Alpha", 200), ("Beta", 200)]
+    jobs.silver_job(spark, lake, "2025-09-01")
+    assert sorted(r.temperature_2m for r in read_silver(spark, lake).collect()) == [10.0, 20.0]
+
+    def failing(request):
+        return 503, "Service Unavailable"
+
+    with pytest.raises(Exception) as raised:
+        jobs.ingest_day(spark, locations, lake, "2025-09-02", failing).collect()
+    assert "HTTP 503" in str(raised.value) or isinstance(raised.value, FetchError)
