@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,20 @@ from stratolake.sources.catalog import register_gold
 from stratolake.sources.fetch import fetch_responses
 
 
+LOG = logging.getLogger(__name__)
+
+
+def _log_report(report: dict) -> None:
+    LOG.info(
+        "silver %s: rows=%s nulls(timestamp=%s, temperature=%s, windspeed=%s) duplicate_keys=%s surplus_rows=%s "
+        "violations(temperature=%s, windspeed=%s, outside_day=%s) invalid_documents=%s reasons=%s",
+        report.get("folder_day"), report.get("rows"), report.get("timestamp_nulls"), report.get("temperature_nulls"),
+        report.get("windspeed_nulls"), report.get("duplicate_keys"), report.get("surplus_rows"),
+        report.get("temperature_violations"), report.get("windspeed_violations"), report.get("outside_day"),
+        report.get("invalid_documents"), list(report.get("reasons") or []),
+    )
+
+
 @dataclass
 class DayOutcome:
     """What a day job did: ``written``, ``skipped`` (nothing to write) or ``failed``."""
@@ -106,6 +121,8 @@ def silver_job(spark: SparkSession, lake: lk.Lake, day, measures=MEASURES, targe
     if docs is None:
         return DayOutcome(d, "skipped", reasons=["no documents"])
     staged, report = _build_day(spark, docs, d, measures)
+    if report:
+        _log_report(report)
     if not report:
         return DayOutcome(d, "skipped", reasons=["no documents"])
     if report["reasons"]:
@@ -239,6 +256,8 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
         part = docs.where(F.col("folder_day").between(F.lit(batch_days[0]), F.lit(batch_days[-1])))
         staged = candidate_rows(part, measures).checkpoint()
         report = [r.asDict() for r in failing_rules(day_report(staged)).collect()]
+        for row in report:
+            _log_report(row)
         failed = [r["folder_day"] for r in report if r["reasons"]]
         written = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
         if written:
