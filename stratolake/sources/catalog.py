@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 GOLD_DDL = (
@@ -38,6 +39,11 @@ def register_gold(spark: SparkSession, gold_path: str, table: str = "gold") -> s
         spark.sql(
             f"CREATE TABLE {table} ({GOLD_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{gold_path}'"
         )
-    spark.catalog.recoverPartitions(table)
+    try:
+        spark.catalog.recoverPartitions(table)
+    except Py4JJavaError as error:
+        # No gold day written yet: the table stays registered and empty.
+        if "FileNotFoundException" not in error.java_exception.getClass().getName():
+            raise
     spark.catalog.refreshTable(table)
     return table

@@ -184,3 +184,8 @@ def test_ingest_day_fetches_once_and_lands_bronze(spark, lake):
     with pytest.raises(Exception) as raised:
         jobs.ingest_day(spark, locations, lake, "2025-09-02", failing).collect()
     assert "HTTP 503" in str(raised.value) or isinstance(raised.value, FetchError)
+
+
+def test_registering_before_any_gold_day_gives_an_empty_table(spark, lake):
+    jobs.register(spark, lake, "gold_empty_test")
+    assert spark.table("gold_empty_test").count() == 0
