@@ -189,3 +189,9 @@ def test_ingest_day_fetches_once_and_lands_bronze(spark, lake):
 def test_registering_before_any_gold_day_gives_an_empty_table(spark, lake):
     jobs.register(spark, lake, "gold_empty_test")
     assert spark.table("gold_empty_test").count() == 0
+
+
+def test_refresh_of_a_day_without_landings_returns_no_rows(spark, lake):
+    frame = landings_frame(spark, [landing(1, "Alpha", "2025-05-01", body("2025-05-01", [1.0]))])
+    rows = jobs.refresh_day(spark, frame, lake, "2025-05-09", table="gold_quiet_day_test").collect()
+    assert rows == []
