@@ -24,7 +24,7 @@ from stratolake.plans import jobs, models
 from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
 from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
-from stratolake.schemas import REQUESTED_VARIABLES, SILVER_SCHEMA
+from stratolake.schemas import GOLD_SCHEMA, REQUESTED_VARIABLES, SILVER_SCHEMA
 from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
@@ -380,6 +380,12 @@ def replay_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.replay_day(spark, lake, gq.DEFAULT_DAY)
 
 
+def _gold_written(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's gold as written, or an empty gold table when no day was written."""
+    gold = read_gold(spark, lake)
+    return gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
+
+
 def _backfilled_lake(spark: SparkSession, tables_dir: str, label: str) -> Lake:
     lake = _new_lake(spark, label)
     jobs.backfill(spark, kept_documents(_landings(spark, tables_dir)), lake, months_per_batch=BACKFILL_MONTHS)
@@ -388,7 +394,7 @@ def _backfilled_lake(spark: SparkSession, tables_dir: str, label: str) -> Lake:
 
 def backfill_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver and gold for every landed day; return all gold rows as written."""
-    return read_gold(spark, _backfilled_lake(spark, tables_dir, "backfill"))
+    return _gold_written(spark, _backfilled_lake(spark, tables_dir, "backfill"))
 
 
 def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +410,7 @@ def resume_backfill_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
 
     lake = _new_lake(spark, "resume_backfill")
     backfill_with_interruption(spark, kept_documents(_landings(spark, tables_dir)), lake, months_per_batch=BACKFILL_MONTHS)
-    return read_gold(spark, lake)
+    return _gold_written(spark, lake)
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
