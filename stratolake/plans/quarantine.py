@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratolake.operators.readings import candidate_rows
-from stratolake.schemas import MEASURES, SILVER_COLUMNS
+from stratolake.schemas import MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
 from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import lake as lk
 
@@ -23,6 +24,11 @@ ROW_RULES = ("temperature_range", "windspeed_range", "outside_day")
 
 QUARANTINE_COLUMNS = (*SILVER_COLUMNS, "folder_day", "reasons")
 
+QUARANTINE_SCHEMA = T.StructType(
+    list(SILVER_SCHEMA.fields)
+    + [T.StructField("folder_day", T.DateType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
+)
+
 
 @dataclass
 class QuarantineSplit:
@@ -61,9 +67,13 @@ def quarantine_invalid_rows(spark: SparkSession, docs: DataFrame, lake: lk.Lake)
     lk.write_partitions(tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS), lake.quarantine, "folder_day")
     bad = staged.where(~F.col("valid_json")).select("doc_id", "city", "folder_day")
     bad.write.mode("overwrite").parquet(f"{lake.quarantine}_documents")
-    invalid = spark.read.parquet(lake.quarantine).select(*QUARANTINE_COLUMNS)
-    valid = spark.read.parquet(lake.silver).select(*SILVER_COLUMNS)
-    return QuarantineSplit(valid, invalid, spark.read.parquet(f"{lake.quarantine}_documents"))
+    invalid = lk.read_dataset(spark, lake.quarantine, QUARANTINE_SCHEMA)
+    valid = lk.read_dataset(spark, lake.silver, SILVER_SCHEMA)
+    return QuarantineSplit(
+        valid if valid is not None else spark.createDataFrame([], SILVER_SCHEMA),
+        invalid if invalid is not None else spark.createDataFrame([], QUARANTINE_SCHEMA),
+        spark.read.parquet(f"{lake.quarantine}_documents"),
+    )
 
 
 # DuckDB SQL for the quarantined rows, appended to ``lake_build.LAKE_BUILD_SQL``.

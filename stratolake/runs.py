@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratolake.plans import bronze_reports as br
 from stratolake.plans import fetch_reports as fr
@@ -29,7 +30,7 @@ from stratolake.settings import ensure_checkpoint_dir, fresh_lake
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
 from stratolake.sources.fetch import fetch_responses, replay_transport
-from stratolake.sources.lake import Lake, land_bronze, read_gold
+from stratolake.sources.lake import Lake, land_bronze, read_dataset, read_gold
 from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
 from stratolake.streaming.landing_log import append_to_log
 from stratolake.streaming.silver_stream import (
@@ -304,8 +305,9 @@ def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the archive into silver, write it into a new lake's silver folder and read it back."""
     lake = _new_lake(spark, "merge_legacy")
     history.write_merged_history(_merged_history(spark, tables_dir), lake)
-    columns = [*SILVER_SCHEMA.fieldNames(), "origin"]
-    return spark.read.parquet(lake.silver).select(*columns)
+    schema = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("origin", T.StringType())])
+    merged = read_dataset(spark, lake.silver, schema)
+    return merged if merged is not None else spark.createDataFrame([], schema)
 
 
 def _merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
