@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "stratolake.lake.root"
 
@@ -45,3 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """The frame written as Parquet to a new folder under the shared dir, and read again.
+
+    Use it where several later steps read one costly result: they then share
+    it, and a lost executor costs no recomputation.
+    """
+    path = f"{shared_dir(frame.sparkSession)}/staged/{label}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
