@@ -38,7 +38,7 @@ from stratolake.operators.components import component_labels
 from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import tables
 
-FREQUENT_NGRAMS = 100_000
+FREQUENT_NGRAMS = 500_000
 BLOCK_SETS = 1000
 _FREQUENT = np.uint64(1 << 63)
 _STEP = 32
@@ -103,7 +103,7 @@ def _frequent_ngrams(documents: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             grams = np.concatenate([np.zeros(0, np.uint64), *(g for _, _, g, _ in ngram_sets(batch.column("text"), n))])
             found, times = np.unique(grams, return_counts=True)
-            often = times >= 8
+            often = times >= 2
             yield pa.record_batch([pa.array(found[often].astype(np.int64)), pa.array(times[often])], names=["gram", "times"])
 
     counts = documents.select("text").mapInArrow(convert, "gram BIGINT, times BIGINT").groupBy("gram").agg(F.sum("times").alias("times"))
