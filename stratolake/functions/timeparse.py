@@ -62,12 +62,3 @@ def bronze_key(city: Column, day: Column) -> Column:
         F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
         F.lit("/weather.json"),
     )
-
-
-def date_parts(day: Column) -> tuple[Column, Column, Column]:
-    """Zero-padded year, month and day text of a date, as used in folder names."""
-    return (
-        F.date_format(day, "yyyy"),
-        F.date_format(day, "MM"),
-        F.date_format(day, "dd"),
-    )

@@ -33,11 +33,6 @@ def latest_landings(landings: DataFrame, keys=CITY_DAY) -> DataFrame:
     return landings.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def landing_counts(landings: DataFrame, keys=CITY_DAY) -> DataFrame:
-    """Number of landings per city-day (a partial/final hash aggregate)."""
-    return landings.groupBy(*keys).agg(F.count(F.lit(1)).alias("landings"))
-
-
 def bronze_latest_documents(landings: DataFrame) -> DataFrame:
     """One row per city-day: the kept landing, how many landings it had and how many were replaced."""
     kept = landings.groupBy(*CITY_DAY).agg(

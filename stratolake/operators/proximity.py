@@ -1,4 +1,4 @@
-"""Spatial neighbours and their connected components, without all-pairs joins.
+"""Spatial neighbours, without all-pairs joins.
 
 Points are mapped to unit vectors in 3-D and bucketed into a grid whose cell
 edge is the chord length of the search radius.  Any two points within the
@@ -55,35 +55,3 @@ def neighbour_pairs(points: DataFrame, radius_km: float, key: str = "city") -> D
     joined = probe.join(build, ["_cx", "_cy", "_cz"]).where(F.col("city_a") < F.col("city_b"))
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return joined.select("city_a", "city_b", dist.alias("distance_km")).where(F.col("distance_km") <= radius_km)
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its component.
-
-    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst``.  Each
-    round every vertex takes the smallest label among itself and its
-    neighbours (a join and a grouped min), until no label changes.  Lineage
-    is cut with a reliable checkpoint every round, so a long chain of rounds
-    neither grows its plan nor depends on cached blocks of lost executors.
-    The session's checkpoint folder must be set.  Returns ``id`` and
-    ``component``.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), F.col("component").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("component")), F.col("offer"))
-            .otherwise(F.col("component"))
-            .alias("component"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))).alias("_changed"),
-        )
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels

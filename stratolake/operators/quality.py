@@ -53,11 +53,6 @@ def failing_rules(report: DataFrame) -> DataFrame:
     return report.withColumn("reasons", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def failed_days(report: DataFrame, key: str = "folder_day") -> DataFrame:
-    """Days that break at least one gate, with their reasons."""
-    return failing_rules(report).where(F.size("reasons") > 0).select(key, "reasons")
-
-
 def null_profile(report: DataFrame) -> DataFrame:
     """Per day: NULL counts of timestamp, temperature and wind speed among silver rows."""
     return report.where((F.col("invalid_documents") == 0) & (F.col("rows") > 0)).select(
@@ -85,11 +80,3 @@ def duplicate_key_report(report: DataFrame) -> DataFrame:
     return report.where((F.col("invalid_documents") == 0) & (F.col("candidate_rows") > 0)).select(
         F.col("folder_day").alias("date"), "duplicate_keys", "surplus_rows"
     )
-
-
-def raise_on_failure(report_rows: list, day) -> None:
-    """Raise ``QualityGateError`` when the collected one-day report breaks a gate."""
-    for row in report_rows:
-        reasons = list(row["reasons"] or [])
-        if reasons:
-            raise QualityGateError(f"silver gate failed for {day}: {', '.join(reasons)}")

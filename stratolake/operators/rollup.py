@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from stratolake.schemas import GOLD_COLUMNS
 
-# Decimal type for exact sums of measures: ten places keep any value the
-# API returns, and 28 integer digits leave room for any realistic total.
-EXACT_DECIMAL = "decimal(38,10)"
-EXACT_LIMIT = 1e18
+# Decimal type for exact sums of measures.  A value that this type would
+# round, such as one below its last place, is summed as a double instead.
+EXACT_DECIMAL = "decimal(38,18)"
+EXACT_LIMIT = 1e9
 
 
 def _exactable(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) < EXACT_LIMIT)
+    return ~F.isnan(c) & (F.abs(c) < EXACT_LIMIT) & (c.cast(EXACT_DECIMAL).cast("double") == c)
 
 
 def exact_sum(c: Column) -> Column:
     """Sum of non-null values, exact in decimal so it does not depend on row order.
 
-    Falls back to the double sum when a value is NaN, infinite or huge, so
-    NaN and infinity propagate as they would in floating point.
+    Falls back to the double sum when a value is NaN, infinite, huge or too
+    small for the decimal, so none is lost and NaN and infinity propagate.
     """
     inexact = F.count_if(c.isNotNull() & ~_exactable(c))
     exact = F.sum(F.when(_exactable(c), c).cast(EXACT_DECIMAL)).cast("double")

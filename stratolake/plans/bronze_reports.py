@@ -112,7 +112,10 @@ def schema_drift_report(landings: DataFrame) -> DataFrame:
     docs = landings.where(is_valid_json(body)).select(
         folder_day().alias("folder_day"),
         F.array_distinct(F.json_object_keys(body)).alias("top"),
-        F.array_distinct(F.json_object_keys(F.get_json_object(body, "$.hourly"))).alias("hourly"),
+        F.when(
+            F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.hourly", "variant")).startswith("OBJECT"),
+            F.array_distinct(F.json_object_keys(F.get_json_object(body, "$.hourly"))),
+        ).alias("hourly"),
     ).where(F.col("top").isNotNull())
     top = docs.select(F.lit("top").alias("level"), F.explode("top").alias("field"), "folder_day")
     hourly = docs.select(F.lit("hourly").alias("level"), F.explode("hourly").alias("field"), "folder_day")

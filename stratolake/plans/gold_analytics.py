@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stratolake.functions.timeparse import month_start
 from stratolake.operators.rollup import exact_avg
-from stratolake.operators.proximity import connected_components, neighbour_pairs
+from stratolake.operators.components import connected_components
+from stratolake.operators.proximity import neighbour_pairs
 from stratolake.operators.streaks import consecutive_runs, summarise_runs
 from stratolake.schemas import GOLD_COLUMNS, HOT_DAY_THRESHOLD
 

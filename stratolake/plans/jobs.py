@@ -13,10 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import time
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +76,7 @@ def bronze_land_day(landings: DataFrame, lake: lk.Lake, day) -> DataFrame:
     todays = landings.where(_day_filter(d))
     kept = latest_landings(todays.select(*CITY_DAY, "doc_id", "ingested_at", "body"))
     lk.land_bronze(kept, lake)
+    lk.add_to_compact_month(kept, lake, d)
     return todays.groupBy("city").agg(
         F.max_by(F.struct("doc_id", "ingested_at"), F.struct("ingested_at", "doc_id")).alias("_kept"),
         F.count(F.lit(1)).alias("landings"),
@@ -80,7 +84,26 @@ def bronze_land_day(landings: DataFrame, lake: lk.Lake, day) -> DataFrame:
 
 
 def ingest_day(spark: SparkSession, locations: DataFrame, lake: lk.Lake, day, transport, concurrency: int | None = None) -> DataFrame:
-    """Fetch one day for every active location on executors and land the responses as bronze.
+    """Fetch one day for every active location on executors and land the responses as bronze."""
+    return ingest_plan(spark, request_plan(locations, lk.as_date(day)), lake, day, transport, concurrency)
+
+
+def fetch_to_gold_day(spark: SparkSession, plan: DataFrame, lake: lk.Lake, day, transport, table: str = "gold") -> DataFrame:
+    """Run a day in one call: fetch the planned requests, land them, build silver and gold, and register the table.
+
+    The first failure stops the rest; silver, gold and the table then keep
+    what they had.  Returns the day's rows read through the table.
+    """
+    for city in ingest_plan(spark, plan, lake, day, transport).select("city").orderBy("city").toLocalIterator():
+        LOG.info("fetched %s for %s", city["city"], day)
+    silver_job(spark, lake, day)
+    gold_job(spark, lake, day)
+    register(spark, lake, table)
+    return spark.table(table).where(F.col("date") == F.lit(lk.as_date(day)))
+
+
+def ingest_plan(spark: SparkSession, plan: DataFrame, lake: lk.Lake, day, transport, concurrency: int | None = None) -> DataFrame:
+    """Send a day's planned requests on executors and land the responses as bronze.
 
     The responses are fetched once into a reliable checkpoint (so landing and
     the returned list never repeat requests), then written as the day's
@@ -90,10 +113,11 @@ def ingest_day(spark: SparkSession, locations: DataFrame, lake: lk.Lake, day, tr
     """
     ensure_checkpoint_dir(spark)
     d = lk.as_date(day)
-    fetched = fetch_responses(request_plan(locations, d), transport, concurrency, on_error="raise").checkpoint()
+    fetched = fetch_responses(plan, transport, concurrency, on_error="raise").checkpoint()
     y, m, dd = f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}"
     landed = fetched.select("city", F.lit(y).alias("year"), F.lit(m).alias("month"), F.lit(dd).alias("day"), "body")
     lk.land_bronze(landed, lake)
+    lk.add_to_compact_month(landed, lake, d)
     return fetched.select("city", "start_date", "status", "elapsed_ms")
 
 
@@ -205,29 +229,41 @@ class BackfillResult:
     report: list
 
 
-def _batch_key(day: dt.date, months_per_batch: int) -> str:
-    first = (day.month - 1) // months_per_batch * months_per_batch + 1
-    return f"{day.year:04d}-{first:02d}"
-
-
-def completed_batches(spark: SparkSession, lake: lk.Lake) -> dict:
-    records = {}
+def progress_records(spark: SparkSession, lake: lk.Lake) -> list[dict]:
+    """Every recorded batch, oldest first."""
     try:
         rows = spark.read.text(lake.progress).collect()
     except AnalysisException as error:
         if (error.getCondition() or "") == "PATH_NOT_FOUND":
-            return records
+            return []
         raise
-    for row in rows:
-        rec = json.loads(row["value"])
-        records[rec["batch"]] = rec
-    return records
+    return sorted((json.loads(r["value"]) for r in rows), key=lambda r: r["at"])
+
 
+def finished_days(spark: SparkSession, lake: lk.Lake) -> dict[str, dict]:
+    """The newest record of each day: the fingerprint of its documents, its outcome and its report."""
+    return {day: record for batch in progress_records(spark, lake) for day, record in batch["days"].items()}
 
-def _mark_batch(spark: SparkSession, lake: lk.Lake, record: dict) -> None:
-    spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.mode(
-        "append"
-    ).text(lake.progress)
+
+def _fingerprints(docs: DataFrame, measures) -> dict[dt.date, str]:
+    """What each day would be built from: its documents and the measures, as text that changes with either."""
+    prints = docs.groupBy("folder_day").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum(F.xxhash64("city", "body").cast("decimal(38,0)")).alias("content")
+    )
+    return {r["folder_day"]: f"{r['documents']}:{r['content']}:{','.join(measures)}" for r in prints.collect()}
+
+
+def _documents_of(docs: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The days' documents; year and month, where the documents have them, are filtered in the scan."""
+    part = docs.where(F.col("folder_day").isin(days))
+    if {"year", "month"} <= set(docs.columns):
+        months = sorted({(d.year, d.month) for d in days})
+        by_year = [
+            (F.col("year") == f"{year:04d}") & F.col("month").isin([f"{m:02d}" for y, m in months if y == year])
+            for year in sorted({y for y, _ in months})
+        ]
+        part = part.where(reduce(Column.__or__, by_year))
+    return part
 
 
 def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASURES, months_per_batch: int = 1) -> BackfillResult:
@@ -237,28 +273,25 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
     body), e.g. from ``lake.read_bronze_all`` or ``lake_build.kept_documents``.
     Days are processed independently by the silver and gold rules; a failing
     day writes nothing and is listed with its reasons.  Each finished batch
-    appends a progress record; a restarted backfill skips finished batches
-    and redoes an interrupted one from scratch, which gives the same files
-    because the build is deterministic and every write replaces whole days.
-    ``months_per_batch`` trades the work lost on a stop against per-batch
-    job overhead; the batching never changes the result.
+    records its days with a fingerprint of their documents.  A later run
+    skips a day only if its documents and measures are still the same, so new
+    days and newer landings are built wherever they fall.  An interrupted
+    batch is redone from scratch, which gives the same files because every
+    write replaces whole days.  ``months_per_batch`` trades the work lost on a
+    stop against per-batch overhead and never changes the result.
     """
     ensure_checkpoint_dir(spark)
-    days = sorted(r["folder_day"] for r in docs.select("folder_day").distinct().collect())
-    batches: dict[str, list] = {}
-    for d in days:
-        batches.setdefault(_batch_key(d, months_per_batch), []).append(d)
-    done = completed_batches(spark, lake)
-    for key in sorted(batches):
-        if key in done:
-            continue
-        batch_days = batches[key]
-        part = docs.where(F.col("folder_day").between(F.lit(batch_days[0]), F.lit(batch_days[-1])))
-        staged = candidate_rows(part, measures).checkpoint()
+    run = _fingerprints(docs, measures)
+    done = finished_days(spark, lake)
+    open_days = [d for d in sorted(run) if done.get(d.isoformat(), {}).get("fingerprint") != run[d]]
+    batches: dict[int, list] = {}
+    for d in open_days:
+        batches.setdefault((12 * d.year + d.month - 1) // months_per_batch, []).append(d)
+    for _, days in sorted(batches.items()):
+        staged = candidate_rows(_documents_of(docs, days), measures).checkpoint()
         report = [r.asDict() for r in failing_rules(day_report(staged)).collect()]
         for row in report:
             _log_report(row)
-        failed = [r["folder_day"] for r in report if r["reasons"]]
         written = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
         if written:
             rows = staged.where(
@@ -266,21 +299,21 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
             ).select(*silver_columns(measures))
             lk.write_partitions(rows, lake.silver, "date", sort_within=("city", "timestamp"))
             lk.write_partitions(daily_rollup(rows), lake.gold, "date", sort_within=("city",))
-        _mark_batch(
-            spark,
-            lake,
-            {
-                "batch": key,
-                "written": [d.isoformat() for d in written],
-                "failed": {r["folder_day"].isoformat(): list(r["reasons"]) for r in report if r["reasons"]},
-                "report": [{k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in r.items()} for r in report],
-            },
-        )
-    records = completed_batches(spark, lake)
-    written_all = sorted(d for rec in records.values() for d in rec["written"])
-    failed_all = {d: reasons for rec in records.values() for d, reasons in rec["failed"].items()}
-    report_all = [row for rec in records.values() for row in rec["report"]]
-    return BackfillResult(written_all, failed_all, report_all)
+        outcome = {
+            r["folder_day"].isoformat(): {
+                "fingerprint": run[r["folder_day"]],
+                "written": r["folder_day"] in written,
+                "reasons": list(r["reasons"]),
+                "report": {k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in r.items()},
+            }
+            for r in report
+        }
+        record = json.dumps({"run": uuid.uuid4().hex, "at": time.time_ns(), "days": outcome}, default=str)
+        spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("append").text(lake.progress)
+    days = sorted(finished_days(spark, lake).items())
+    return BackfillResult(
+        [d for d, r in days if r["written"]], {d: r["reasons"] for d, r in days if r["reasons"]}, [r["report"] for _, r in days]
+    )
 
 
 # DuckDB SQL for what the jobs write, appended to ``lake_build.LAKE_BUILD_SQL``

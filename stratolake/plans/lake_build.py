@@ -27,7 +27,7 @@ from stratolake.schemas import MEASURES, SILVER_COLUMNS
 def kept_documents(landings: DataFrame) -> DataFrame:
     """The bronze folder's content: one latest landing per city-day, with ``folder_day``."""
     kept = latest_landings(landings.select("doc_id", "city", "year", "month", "day", "body", "ingested_at"))
-    return with_folder_day(kept).select("doc_id", "city", "folder_day", "body", "ingested_at")
+    return with_folder_day(kept).select("doc_id", "city", "folder_day", "body", "ingested_at", "year", "month")
 
 
 def silver_columns(measures=MEASURES) -> list[str]:

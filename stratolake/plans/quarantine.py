@@ -44,16 +44,6 @@ def _tagged(staged: DataFrame) -> DataFrame:
     return kept.withColumn("reasons", reasons)
 
 
-def split_rows(docs: DataFrame, measures=MEASURES) -> QuarantineSplit:
-    """Split candidate rows into valid silver rows, quarantined rows with reasons, and bad documents."""
-    cand = candidate_rows(docs, measures)
-    tagged = _tagged(cand)
-    invalid = tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
-    valid = tagged.where(F.size("reasons") == 0).select(*SILVER_COLUMNS)
-    bad_docs = cand.where(~F.col("valid_json")).select("doc_id", "city", "folder_day")
-    return QuarantineSplit(valid, invalid, bad_docs)
-
-
 def quarantine_invalid_rows(spark: SparkSession, docs: DataFrame, lake: lk.Lake) -> QuarantineSplit:
     """Write valid rows to silver by date and invalid rows to the quarantine by folder day.
 

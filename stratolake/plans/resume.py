@@ -21,11 +21,11 @@ from stratolake.sources import lake as lk
 
 
 def _progress_records(spark: SparkSession, lake: lk.Lake) -> int:
-    return len(jobs.completed_batches(spark, lake))
+    return len({r["run"] for r in jobs.progress_records(spark, lake)})
 
 
 def backfill_with_interruption(spark: SparkSession, docs: DataFrame, lake: lk.Lake, stop_after_batches: int = 1,
-                               timeout_s: float = 600.0, months_per_batch: int = 1) -> jobs.BackfillResult:
+                               months_per_batch: int = 1) -> jobs.BackfillResult:
     """Run a backfill, cancel its Spark jobs once some months are done, then run it again to completion.
 
     The stop is a real cancellation of the running job group, so it can land
@@ -44,12 +44,12 @@ def backfill_with_interruption(spark: SparkSession, docs: DataFrame, lake: lk.La
 
     worker = threading.Thread(target=first_run, daemon=True)
     worker.start()
-    deadline = time.monotonic() + timeout_s
-    while worker.is_alive() and time.monotonic() < deadline:
+    while worker.is_alive():
         if _progress_records(spark, lake) >= stop_after_batches:
             time.sleep(0.5)
             spark.sparkContext.cancelJobGroup(group)
             break
         time.sleep(0.2)
-    worker.join(timeout_s)
+    # Two writers must never share the lake: wait until the first has really ended.
+    worker.join()
     return jobs.backfill(spark, docs, lake, months_per_batch=months_per_batch)

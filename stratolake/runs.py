@@ -374,6 +374,15 @@ def refresh_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_day(spark, _landings(spark, tables_dir), lake, gq.DEFAULT_DAY)
 
 
+def fetch_to_gold_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the default day from landed responses, land it, build it and return its rows through table ``gold``."""
+    day = gq.DEFAULT_DAY
+    landed = kept_documents(_landings(spark, tables_dir)).where(F.col("folder_day") == F.lit(day))
+    answers = landed.select("city", F.col("body").alias("archived_body"))
+    plan = fr.request_plan(tables.locations(spark, tables_dir), day).join(answers, "city")
+    return jobs.fetch_to_gold_day(spark, plan, _new_lake(spark, "fetch_to_gold_day"), day, replay_transport)
+
+
 def replay_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the default day once, then rebuild it twice from stored bronze; return its gold rows."""
     lake = _new_lake(spark, "replay_day")

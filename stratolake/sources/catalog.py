@@ -11,33 +11,41 @@ GOLD_DDL = (
 )
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
+# Marks tables that this module registered, which it may point elsewhere later.
+OWNED = "stratolake.registered"
+
+
+def _registered_at(spark: SparkSession, table: str) -> str:
+    """The folder of a table that this module registered; raises for any other table."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if properties.get(OWNED) != "gold" or about.get("Type") != "EXTERNAL":
+        raise ValueError(f"table {table} exists and was not registered as a gold table; drop or rename it, or choose another name")
+    return about["Location"]
 
 
 def _bare(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
 
-def _same_path(a: str | None, b: str) -> bool:
-    return a is not None and _bare(a) == _bare(b)
+def _same_path(a: str, b: str) -> bool:
+    return _bare(a) == _bare(b)
 
 
 def register_gold(spark: SparkSession, gold_path: str, table: str = "gold") -> str:
     """Create or refresh the external table over the gold folder and discover all date partitions.
 
     Running it again after new days were written makes them visible; running
-    it twice changes nothing.  A table of the same name pointing elsewhere is
-    dropped first (an external table's files are never deleted).
+    it twice changes nothing.  An earlier gold table of the same name is pointed at
+    this folder; its files stay.  Any other table of that name is left alone and
+    raises ``ValueError``.
     """
-    if spark.catalog.tableExists(table) and not _same_path(_location(spark, table), gold_path):
+    if spark.catalog.tableExists(table) and not _same_path(_registered_at(spark, table), gold_path):
         spark.sql(f"DROP TABLE {table}")
     if not spark.catalog.tableExists(table):
         spark.sql(
-            f"CREATE TABLE {table} ({GOLD_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{gold_path}'"
+            f"CREATE TABLE {table} ({GOLD_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{gold_path}' "
+            f"TBLPROPERTIES ('{OWNED}' = 'gold')"
         )
     try:
         spark.catalog.recoverPartitions(table)

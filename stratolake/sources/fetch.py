@@ -90,12 +90,13 @@ def fetch_responses(plan: DataFrame, transport: Callable[[dict], tuple[int, str
 
     With ``on_error="raise"`` (the pipeline's rule) an HTTP error or a
     non-JSON body fails the task and so the job; with ``"keep"`` failures
-    are returned as rows with their error text.
+    are returned as rows with their error text.  ``concurrency`` is the number
+    of tasks, and so the most requests at a time; by default one per core.
     """
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out_schema = T.StructType(list(plan.schema.fields) + FETCH_RESULT_FIELDS)
-    source = plan.repartition(concurrency) if concurrency else plan
+    source = plan.repartition(concurrency or plan.sparkSession.sparkContext.defaultParallelism)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -45,6 +45,7 @@ COMPACT_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
         T.StructField("doc_id", T.LongType()),
         T.StructField("body", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
         T.StructField("year", T.StringType()),
         T.StructField("month", T.StringType()),
     ]
@@ -133,6 +134,34 @@ def land_bronze(kept: DataFrame, lake: Lake) -> None:
     )
 
 
+def add_to_compact_month(kept: DataFrame, lake: Lake, day) -> None:
+    """Add a day's new landings to its month's compact copy, if there is one; readers take the newest per city."""
+    if read_compact_month(kept.sparkSession, lake, day) is None:
+        return
+    rows = kept.select(
+        "city",
+        F.lit(as_date(day)).alias("date"),
+        F.xxhash64("city", "year", "month", "day").alias("doc_id"),
+        "body",
+        F.current_timestamp().alias("landed_at"),
+        "year",
+        "month",
+    )
+    rows.write.mode("append").partitionBy("year", "month").parquet(lake.bronze_compact)
+
+
+def _file_documents(raw: DataFrame) -> DataFrame:
+    """Bronze files as documents; the line end that the text writer adds is taken off, others belong to the body."""
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+        "city",
+        folder_day().alias("folder_day"),
+        F.regexp_replace("value", "\\n\\z", "").alias("body"),
+        "year",
+        "month",
+    )
+
+
 def read_bronze_day(spark: SparkSession, lake: Lake, day) -> DataFrame | None:
     """The bronze documents of one day (one per city), or None when the day has no folder.
 
@@ -144,40 +173,31 @@ def read_bronze_day(spark: SparkSession, lake: Lake, day) -> DataFrame | None:
     y, m, dd = f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}"
     compact = read_compact_month(spark, lake, d)
     if compact is not None:
-        docs = compact.where(F.col("date") == F.lit(d))
-        return docs.select("doc_id", "city", F.col("date").alias("folder_day"), "body")
+        newest = F.max_by(F.struct("doc_id", "body"), F.struct("landed_at", "doc_id")).alias("_kept")
+        docs = compact.where(F.col("date") == F.lit(d)).groupBy("city", "date").agg(newest)
+        return docs.select("_kept.doc_id", "city", F.col("date").alias("folder_day"), "_kept.body")
     try:
         raw = (
             spark.read.schema(BRONZE_FILE_SCHEMA)
             .option("basePath", lake.bronze)
-            .text(f"{lake.bronze}/city=*/year={y}/month={m}/day={dd}")
+            .text(f"{lake.bronze}/city=*/year={y}/month={m}/day={dd}", wholetext=True)
         )
     except AnalysisException as error:
         if _is_missing_path(error):
             return None
         raise
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        "city",
-        folder_day().alias("folder_day"),
-        F.col("value").alias("body"),
-    )
+    return _file_documents(raw)
 
 
 def read_bronze_all(spark: SparkSession, lake: Lake) -> DataFrame | None:
     """Every bronze document of the folder (for backfills), or None when there is none."""
     try:
-        raw = spark.read.schema(BRONZE_FILE_SCHEMA).option("basePath", lake.bronze).text(lake.bronze)
+        raw = spark.read.schema(BRONZE_FILE_SCHEMA).option("basePath", lake.bronze).text(lake.bronze, wholetext=True)
     except AnalysisException as error:
         if _is_missing_path(error):
             return None
         raise
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        "city",
-        folder_day().alias("folder_day"),
-        F.col("value").alias("body"),
-    )
+    return _file_documents(raw)
 
 
 def compact_month_path(lake: Lake, day) -> str:

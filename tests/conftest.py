@@ -20,13 +20,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratolake-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratolake-ckpt-"))
     yield session
 
 

@@ -9,7 +9,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from stratolake.operators.proximity import connected_components, neighbour_pairs
+from stratolake.operators.components import connected_components
+from stratolake.operators.proximity import neighbour_pairs
 from stratolake.plans import bronze_reports as br
 from stratolake.plans import fetch_reports as fr
 from stratolake.plans import gold_analytics as ga
