@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from stratolake.llm.textbytes import text_slices
 from stratolake.sources import tables
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 _CONTROLS_SPLIT_TREATS_AS_SPACE = re.compile("[\x1c-\x1f]")
 
 
@@ -163,7 +163,7 @@ def round_trip(texts: DataFrame, vocabulary_file: str, key: str = "doc_id", text
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            for start, stop, _, _ in text_slices(batch.column("text"), 1 << 22):
+            for start, stop, _, _ in text_slices(batch.column("text"), 1 << 20):
                 part = batch.slice(start, stop - start)
                 ids = [tokenizer.encode(t) for t in part.column("text").to_pylist()]
                 decoded = pa.array([tokenizer.decode(i) for i in ids], pa.binary()).cast(pa.string())

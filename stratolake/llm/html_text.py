@@ -205,7 +205,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, _, _ in text_slices(batch.column("html"), 1 << 22):
+            for start, stop, _, _ in text_slices(batch.column("html"), 1 << 20):
                 part = batch.slice(start, stop - start)
                 texts = pa.array([main_text(p) for p in part.column("html").to_pylist()], pa.string())
                 yield pa.record_batch([part.column("page_id").cast(pa.int64()), part.column("url").cast(pa.string()), texts], schema=schema)

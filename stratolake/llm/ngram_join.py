@@ -102,9 +102,9 @@ def _frequent_ngrams(documents: DataFrame, n: int) -> np.ndarray:
     def convert(batches):
         for batch in batches:
             grams = np.concatenate([np.zeros(0, np.uint64), *(g for _, _, g, _ in ngram_sets(batch.column("text"), n))])
-            found, times = np.unique(grams, return_counts=True)
-            often = times >= 2
-            yield pa.record_batch([pa.array(found[often].astype(np.int64)), pa.array(times[often])], names=["gram", "times"])
+            grams.sort()
+            found, more = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+            yield pa.record_batch([pa.array(found.astype(np.int64)), pa.array(more + 1)], names=["gram", "times"])
 
     counts = documents.select("text").mapInArrow(convert, "gram BIGINT, times BIGINT").groupBy("gram").agg(F.sum("times").alias("times"))
     top = counts.orderBy(F.desc("times"), "gram").limit(FREQUENT_NGRAMS).toArrow()

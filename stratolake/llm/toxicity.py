@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from stratolake.llm.textbytes import lower_ascii, prefix_sums, span_hashes, text_slices
 from stratolake.sources import tables
 
-TRAIN_DOCUMENTS = 1500
+TRAIN_DOCUMENTS = 1000
 FEATURE_BITS = 20
 COMMON_IN_TOXIC = 0.02  # rarer features may only mark copies of one toxic text
 AFFIX_BYTES = (3, 4, 5, 6, 7, 8, 10)
@@ -164,10 +164,10 @@ def _curve_inputs(expected: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(expected)), np.log(expected + 0.1), np.minimum(expected, 2.0)], axis=1)
 
 
-def fit_tagger(texts: list[str | None], toxic: list[int], epochs: int = 8) -> Tagger:
+def fit_tagger(texts: list[str | None] | pa.Array, toxic: list[int], epochs: int = 8) -> Tagger:
     """Fit the tagger on labelled documents held in memory."""
     labels = np.asarray(toxic, dtype=bool)
-    column = pa.array(texts, pa.string())
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
     slices = []
     counts = np.zeros((2, 1 << FEATURE_BITS))
     for start, stop, data, bounds in text_slices(column):
@@ -223,8 +223,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Tagger:
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS) for kind in (0, 1)
     ]
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    rows = sample.toArrow().sort_by("doc_id")
-    return fit_tagger(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+    rows = sample.toArrow().sort_by("doc_id").combine_chunks()
+    return fit_tagger(rows.column("text").combine_chunks(), rows.column("toxic").to_pylist())
 
 
 def tag(documents: DataFrame, tagger: Tagger) -> DataFrame:
