@@ -40,6 +40,7 @@ from stratolake.sources import tables
 
 FREQUENT_NGRAMS = 500_000
 BLOCK_SETS = 1000
+BLOCK_NGRAMS = 1_000_000
 _FREQUENT = np.uint64(1 << 63)
 _STEP = 32
 
@@ -164,37 +165,41 @@ def _candidate_links(documents: DataFrame, n: int, percent: int, order: GlobalOr
 
 
 class PrefixTree:
-    """Ordered sets in a path-compressed prefix tree that finds similar ones among them."""
+    """Ordered sets in a path-compressed prefix tree that finds similar ones among them.
+
+    Edges are views of the sets' own arrays, so the tree adds little to them.
+    """
 
     def __init__(self, percent: int):
         self._percent = percent
-        self._root = ([], {}, [])
+        self._root = (np.zeros(0, np.uint64), {}, [])
         self.sizes: list[int] = []
 
-    def insert(self, places: list[int]) -> int:
+    def insert(self, places: np.ndarray) -> int:
         """Add an ordered set; returns its number."""
         number = len(self.sizes)
         self.sizes.append(len(places))
         node, at = self._root, 0
         while at < len(places):
-            child = node[1].get(places[at])
+            child = node[1].get(int(places[at]))
             if child is None:
-                node[1][places[at]] = (places[at:], {}, [number])
+                node[1][int(places[at])] = (places[at:], {}, [number])
                 return number
             edge = child[0]
-            same, most = 1, min(len(edge), len(places) - at)
-            while same < most and edge[same] == places[at + same]:
-                same += 1
+            most = min(len(edge), len(places) - at)
+            differs = edge[:most] != places[at : at + most]
+            same = int(differs.argmax()) if differs.any() else most
             if same < len(edge):
-                upper = (edge[:same], {edge[same]: (edge[same:], child[1], child[2])}, [])
-                node[1][places[at]] = upper
+                upper = (edge[:same], {int(edge[same]): (edge[same:], child[1], child[2])}, [])
+                node[1][int(places[at])] = upper
                 child = upper
             node, at = child, at + same
         node[2].append(number)
         return number
 
-    def similar(self, places: list[int], skip) -> Iterator[int]:
+    def similar(self, places: np.ndarray, skip) -> Iterator[int]:
         """Numbers of the sets similar to this one; those for which ``skip`` holds are passed over."""
+        places = places.tolist()
         own, size, percent, sizes = set(places), len(places), self._percent, self.sizes
         # The overlap that a set of the smallest admissible size needs bounds every subtree.
         least_overlap = (percent * size + 99) // 100
@@ -207,7 +212,7 @@ class PrefixTree:
                 continue
             alive = True
             for at in range(0, len(edge), _STEP):
-                part = edge[at : at + _STEP]
+                part = edge[at : at + _STEP].tolist()
                 common += len(own.intersection(part))
                 depth += len(part)
                 if depth - common > most_extra:
@@ -259,10 +264,11 @@ def similar_links(left: list, right: list | None, percent: int) -> list[tuple[in
 def _verified_links(documents: DataFrame, clusters: DataFrame, n: int, percent: int, order: GlobalOrder) -> DataFrame:
     """Links (src, dst) between set ids, from the prefix trees of all candidate clusters.
 
-    ``clusters`` has doc_id, set_id and cluster for one document of each candidate set.
+    ``clusters`` has doc_id, n_shingles, set_id and cluster for one document of each candidate set.
     """
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_NGRAMS)
+    sizes = clusters.groupBy("cluster").agg(F.ceil(needed).cast("int").alias("blocks"))
+    members = clusters.drop("n_shingles").join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     texts = documents.select("doc_id", "text").join(members, "doc_id")
     shared = documents.sparkSession.sparkContext.broadcast(order)
     schema = pa.schema([("cluster", pa.int64()), ("blocks", pa.int32()), ("block", pa.int32()), ("set_id", pa.int64()), ("places", pa.binary())])
@@ -294,7 +300,7 @@ def _verified_links(documents: DataFrame, clusters: DataFrame, n: int, percent:
         def finish():
             if len(group) < 2:
                 return
-            own = [(s, np.frombuffer(p, "<u8").tolist()) for _, s, p in group]
+            own = [(s, np.frombuffer(p, "<u8")) for _, s, p in group]
             if key[1] == key[2]:
                 out.extend(similar_links(own, None, percent))
             else:
@@ -331,7 +337,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     profile = _profile(documents, n).checkpoint()
-    firsts = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    firsts = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
     order = GlobalOrder(_frequent_ngrams(documents, n))
     clusters = component_labels(_candidate_links(documents, n, percent, order)).withColumnsRenamed({"id": "set_id", "component": "cluster"})
     links = _verified_links(documents, clusters.join(firsts, "set_id"), n, percent, order)
