@@ -8,7 +8,9 @@ sets' Jaccard similarity reaches the threshold.
    order is, so the order only decides how much work there is and a bounded
    table of frequent n-grams is enough.
 2. Sets that share one of those first n-grams, with sizes close enough, form
-   candidate clusters.
+   candidate clusters.  Where only a few sets share one, mostly by chance, each
+   pair must also pass a bound: counts of the n-grams by hash range show how
+   many two sets can have in common at most.
 3. Each cluster's ordered sets go into a prefix tree.  A set is looked up by
    walking the tree once for all sets that share a path, and a subtree is left
    as soon as the n-grams that remain cannot reach the needed overlap.  Sets
@@ -40,8 +42,11 @@ from stratolake.sources import tables
 
 FREQUENT_NGRAMS = 500_000
 BLOCK_SETS = 1000
-BLOCK_NGRAMS = 1_000_000
+BLOCK_NGRAMS = 4_000_000
 _FREQUENT = np.uint64(1 << 63)
+SMALL_GROUP = 4
+SPREAD = 256
+COUNTED_TO = 1_000_000  # larger sets might overflow the counts and skip the bound
 _STEP = 32
 
 
@@ -81,16 +86,21 @@ def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _profile(documents: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles and set_id of every text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+    """doc_id, n_shingles, set_id and spread (n-grams by hash range) of every text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("spread", pa.list_(pa.int16()))])
 
     def convert(batches):
         for batch in batches:
             for start, stop, grams, bounds in ngram_sets(batch.column("text"), n):
-                ids = batch.column("doc_id").slice(start, stop - start).cast(pa.int64())
-                yield pa.record_batch([ids, pa.array(np.diff(bounds)), pa.array(_set_ids(grams, bounds))], schema=schema)
+                count = stop - start
+                ids = batch.column("doc_id").slice(start, count).cast(pa.int64())
+                cells = np.repeat(np.arange(count), np.diff(bounds)) * SPREAD + (grams % np.uint64(SPREAD)).astype(np.int64)
+                spread = pa.ListArray.from_arrays(
+                    pa.array(np.arange(count + 1, dtype=np.int32) * SPREAD), pa.array(np.bincount(cells, minlength=count * SPREAD).astype(np.int16))
+                )
+                yield pa.record_batch([ids, pa.array(np.diff(bounds)), pa.array(_set_ids(grams, bounds)), spread], schema=schema)
 
-    return documents.mapInArrow(convert, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT")
+    return documents.mapInArrow(convert, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT, spread ARRAY<SMALLINT>")
 
 
 def _frequent_ngrams(documents: DataFrame, n: int) -> np.ndarray:
@@ -132,8 +142,12 @@ def _ordered(grams: np.ndarray, bounds: np.ndarray, order: GlobalOrder) -> np.nd
     return places[np.lexsort((places, owners))]
 
 
-def _candidate_links(documents: DataFrame, n: int, percent: int, order: GlobalOrder) -> DataFrame:
-    """Chains of set ids (src, dst) through all sets that share an early n-gram and are close in size."""
+def _candidate_links(documents: DataFrame, sets: DataFrame, n: int, percent: int, order: GlobalOrder) -> DataFrame:
+    """Links (src, dst) that connect all sets which share an early n-gram and may be similar.
+
+    Up to SMALL_GROUP sets are paired and each pair is held against the bound;
+    more are linked as a chain.  ``sets`` has set_id, n_shingles and spread.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(order)
     schema = pa.schema([("gram", pa.int64()), ("size", pa.int32()), ("set_id", pa.int64())])
 
@@ -155,13 +169,24 @@ def _candidate_links(documents: DataFrame, n: int, percent: int, order: GlobalOr
                 )
 
     rows = documents.select("text").mapInArrow(convert, "gram BIGINT, size INT, set_id BIGINT")
-    before = Window.partitionBy("gram").orderBy("size", "set_id")
-    return (
-        rows.select("set_id", F.lag("set_id").over(before).alias("src"), F.lag("size").over(before).alias("less"), "size")
-        .where((F.col("src") != F.col("set_id")) & (100 * F.col("less") >= percent * F.col("size")))
-        .select("src", F.col("set_id").alias("dst"))
-        .distinct()
+    group = Window.partitionBy("gram")
+    before = group.orderBy("size", "set_id")
+    earlier = [
+        F.struct(F.lag("set_id", k).over(before).alias("src"), F.lag("size", k).over(before).alias("less"), F.lit(k).alias("k"))
+        for k in range(1, SMALL_GROUP)
+    ]
+    met = rows.select("set_id", "size", (F.count(F.lit(1)).over(group) > SMALL_GROUP).alias("chained"), F.array(*earlier).alias("earlier"))
+    links = (
+        met.select(F.col("set_id").alias("dst"), "size", "chained", F.inline("earlier"))
+        .where((F.col("src") != F.col("dst")) & (100 * F.col("less") >= percent * F.col("size")) & (~F.col("chained") | (F.col("k") == 1)))
+        .groupBy("src", "dst")
+        .agg(F.max("chained").alias("chained"))
     )
+    left = sets.select(F.col("set_id").alias("src"), F.col("n_shingles").alias("src_size"), F.col("spread").alias("src_spread"))
+    right = sets.select(F.col("set_id").alias("dst"), F.col("n_shingles").alias("dst_size"), F.col("spread").alias("dst_spread"))
+    common = F.aggregate(F.zip_with("src_spread", "dst_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b.cast("int"))
+    possible = 100 * common >= percent * (F.col("src_size") + F.col("dst_size") - common)
+    return links.join(left, "src").join(right, "dst").where(F.col("chained") | (F.col("dst_size") > COUNTED_TO) | possible).select("src", "dst")
 
 
 class PrefixTree:
@@ -337,10 +362,10 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     profile = _profile(documents, n).checkpoint()
-    firsts = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    firsts = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.first("spread").alias("spread"))
     order = GlobalOrder(_frequent_ngrams(documents, n))
-    clusters = component_labels(_candidate_links(documents, n, percent, order)).withColumnsRenamed({"id": "set_id", "component": "cluster"})
-    links = _verified_links(documents, clusters.join(firsts, "set_id"), n, percent, order)
+    clusters = component_labels(_candidate_links(documents, firsts, n, percent, order)).withColumnsRenamed({"id": "set_id", "component": "cluster"})
+    links = _verified_links(documents, clusters.join(firsts.drop("spread"), "set_id"), n, percent, order)
     groups = component_labels(links).withColumnsRenamed({"id": "set_id", "component": "group"})
     heads = firsts.join(groups, "set_id", "left").select("set_id", "doc_id", F.coalesce("group", "set_id").alias("group"))
     smallest = heads.groupBy("group").agg(F.min("doc_id").alias("component_id"))
