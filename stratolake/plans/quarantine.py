@@ -4,6 +4,12 @@ Candidate rows are built exactly as the silver job builds them.  A row is
 diverted with every rule it breaks; valid rows of every day go to silver,
 so a day is never failed for range.  Documents that are not valid JSON
 contribute no rows and are listed on their own.
+
+A rerun replaces what earlier runs reported for the days it processes, and
+leaves other days alone.  A write replaces only partitions that it has rows
+for, so each processed day also gets one marker row without reasons, which
+readers skip; a corrected day thus ends with its marker alone.  Silver has no
+markers: a day left without any valid row keeps its earlier silver rows.
 """
 
 from __future__ import annotations
@@ -29,6 +35,13 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField("folder_day", T.DateType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
 )
 
+INVALID_DOCUMENTS_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("folder_day", T.DateType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())),
+])
+
 
 @dataclass
 class QuarantineSplit:
@@ -54,18 +67,29 @@ def quarantine_invalid_rows(spark: SparkSession, docs: DataFrame, lake: lk.Lake)
     staged = candidate_rows(docs).checkpoint()
     tagged = _tagged(staged)
     lk.write_partitions(tagged.where(F.size("reasons") == 0).select(*SILVER_COLUMNS), lake.silver, "date")
-    lk.write_partitions(tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS), lake.quarantine, "folder_day")
-    bad = staged.where(~F.col("valid_json")).select("doc_id", "city", "folder_day")
-    bad.write.mode("overwrite").parquet(f"{lake.quarantine}_documents")
-    invalid = lk.read_dataset(spark, lake.quarantine, QUARANTINE_SCHEMA)
+    days = staged.select("folder_day").distinct()
+    bad = staged.where(~F.col("valid_json")).select("doc_id", "city", "folder_day", F.array(F.lit("invalid_json")).alias("reasons"))
+    _replace_days(tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS), days, lake.quarantine)
+    _replace_days(bad, days, lake.invalid_documents)
     valid = lk.read_dataset(spark, lake.silver, SILVER_SCHEMA)
     return QuarantineSplit(
         valid if valid is not None else spark.createDataFrame([], SILVER_SCHEMA),
-        invalid if invalid is not None else spark.createDataFrame([], QUARANTINE_SCHEMA),
-        spark.read.parquet(f"{lake.quarantine}_documents"),
+        _reported(spark, lake.quarantine, QUARANTINE_SCHEMA),
+        _reported(spark, lake.invalid_documents, INVALID_DOCUMENTS_SCHEMA).drop("reasons"),
     )
 
 
+def _replace_days(found: DataFrame, days: DataFrame, path: str) -> None:
+    """Write what was found, and a marker row for every processed day."""
+    lk.write_partitions(found.unionByName(days, allowMissingColumns=True), path, "folder_day")
+
+
+def _reported(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything found so far, without the marker rows."""
+    rows = lk.read_dataset(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.where(F.col("reasons").isNotNull())
+
+
 # DuckDB SQL for the quarantined rows, appended to ``lake_build.LAKE_BUILD_SQL``.
 QUARANTINE_INVALID_ROWS_SQL = """
 SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date, folder_day, reasons FROM (

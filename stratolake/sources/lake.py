@@ -6,6 +6,7 @@ Layout under a lake root::
     bronze_compact/weather/year=YYYY/month=MM/               compacted months (Parquet)
     silver/weather/date=YYYY-MM-DD/                          hourly rows (Parquet)
     silver/quarantine/folder_day=YYYY-MM-DD/                 rows diverted by the quarantine job
+    silver/invalid_documents/folder_day=YYYY-MM-DD/          documents it found not to be valid JSON
     gold/weather/date=YYYY-MM-DD/                            daily rows (Parquet)
 
 Every write is a dynamic partition overwrite: only the partitions present in
@@ -78,6 +79,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/silver/quarantine"
 
+    @property
+    def invalid_documents(self) -> str:
+        return f"{self.root}/silver/invalid_documents"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold/weather"

@@ -15,6 +15,7 @@ from stratolake.plans import jobs
 from stratolake.plans.bronze_reports import schema_drift_report
 from stratolake.plans.compaction import compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
+from stratolake.plans.quarantine import quarantine_invalid_rows
 from stratolake.sources.catalog import register_gold
 from stratolake.sources.lake import Lake, read_bronze_all, read_gold
 from helpers import landing, landings_frame
@@ -63,6 +64,20 @@ def test_indented_body_survives_landing_and_reading(spark, lake):
     assert [r.avg_temperature for r in jobs.replay_day(spark, lake, "2025-06-01").collect()] == [4.0]
 
 
+def test_corrected_day_leaves_the_quarantine(spark, lake):
+    # Made-up readings: 99 degrees breaks the range, and the second document is cut off.
+    first = [landing(1, "Alpha", "2025-06-01", body("2025-06-01", 99.0)), landing(2, "Beta", "2025-06-01", '{"hourly'),
+             landing(3, "Alpha", "2025-06-02", body("2025-06-02", 98.0)), landing(4, "Beta", "2025-06-02", '{"hou')]
+    split = quarantine_invalid_rows(spark, kept_documents(landings_frame(spark, first)), lake)
+    assert {(r.temperature_2m, *r.reasons) for r in split.invalid.collect()} == {(99.0, "temperature_range"), (98.0, "temperature_range")}
+    assert {r.doc_id for r in split.invalid_documents.collect()} == {2, 4}
+    fixed = [landing(5, "Alpha", "2025-06-01", body("2025-06-01", 9.0)), landing(6, "Beta", "2025-06-01", body("2025-06-01", 8.0))]
+    split = quarantine_invalid_rows(spark, kept_documents(landings_frame(spark, fixed)), lake)
+    assert [r.temperature_2m for r in split.invalid.collect()] == [98.0]
+    assert [r.doc_id for r in split.invalid_documents.collect()] == [4]
+    assert {r.temperature_2m for r in split.valid.collect()} == {8.0, 9.0}
+
+
 def test_foreign_table_of_the_same_name_stays(spark, lake):
     spark.range(3).write.mode("overwrite").saveAsTable("kept_by_others")
     with pytest.raises(ValueError, match="not registered as a gold table"):
