@@ -6,14 +6,14 @@ cutoff.  Cutoffs are chosen on texts labelled good or bad, for each stratum
 it rejects at most ``MAX_FALSE_REJECTION`` of the stratum's good texts.  All
 tested cutoffs share the error probability ``ERROR`` (Bonferroni), so all
 guarantees hold together.  Of the safe cutoffs the one that separates bad from
-good texts best is used; a rule without a safe and useful one rejects nothing.
-A stratum with too few labels uses the cutoffs proven on all strata together.
+good texts best is used; where a stratum has no safe and useful one, as with
+too few labels, the rule rejects nothing there.
 
 Everything runs as DataFrame operations; texts are read once.
 
 Defined results: a null text counts as one without words and fails the base
-check; a null stratum uses the common cutoffs; rows without a label, or with a
-null one, are judged but teach nothing; repeated rows are judged alike.
+check; rows with a null stratum form one of their own; rows without a label, or
+with a null one, are judged but teach nothing; repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ REPEAT_WORDS = 8
 MAX_FALSE_REJECTION = 0.03
 ERROR = 0.05
 LEAST_CATCH = 0.05
-ALL_STRATA = "*"
 QUANTILES = [0.5, 0.6, 0.7, 0.75, 0.8, 0.84, 0.88, 0.9, 0.92, 0.94, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995]
 MEASURES = {
     "word_length": ("word_chars", "n_words"),
@@ -113,12 +112,13 @@ def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
     ``labelled`` has stratum, good (BOOLEAN) and one column per measure.
     """
     each = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures))
-    strata = F.array_distinct(F.array(F.coalesce("stratum", F.lit(ALL_STRATA)), F.lit(ALL_STRATA)))
-    values = labelled.select(F.explode(strata).alias("stratum"), "good", each.alias("each")).select("stratum", "good", F.inline("each"))
-    tried = values.groupBy("stratum", "measure").agg(F.array_distinct(F.percentile_approx("value", QUANTILES, 10_000)).alias("cutoffs"))
+    values = labelled.select("stratum", "good", each.alias("each")).select("stratum", "good", F.inline("each"))
+    tried = values.groupBy(F.col("stratum").alias("of"), F.col("measure").alias("by")).agg(
+        F.array_distinct(F.percentile_approx("value", QUANTILES, 10_000)).alias("cutoffs")
+    )
     above = F.size(F.filter("cutoffs", lambda c: c < F.col("value")))
     counts = (
-        values.join(tried, ["stratum", "measure"])
+        values.join(tried, F.col("stratum").eqNullSafe(F.col("of")) & (F.col("measure") == F.col("by")))
         .groupBy("stratum", "measure", "cutoffs", above.alias("above"))
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
@@ -136,8 +136,8 @@ def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
     proven = rejected.withColumn("tests", tests).where(
         chance_of_at_most(F.col("good_rejected"), F.col("good_all"), MAX_FALSE_REJECTION) <= ERROR / F.col("tests")
     )
-    catch = F.col("bad_rejected") / F.col("bad_all")
-    gain = catch - F.col("good_rejected") / F.col("good_all")
+    catch = F.try_divide("bad_rejected", "bad_all")
+    gain = catch - F.try_divide("good_rejected", "good_all")
     return (
         proven.where((catch >= LEAST_CATCH) & (gain > 0))
         .groupBy("stratum", "measure")
@@ -146,19 +146,20 @@ def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, measures: list[str]) -> Column:
-    """Whether a row passes its stratum's rules, or the common ones where its stratum has none of its own.
+    """Whether a row passes the rules of its stratum; a measure without a cutoff there rejects nothing.
 
     The cutoffs come to the driver: one number per stratum and measure.
     """
-    found: dict[str, dict[str, float]] = {}
+    found: dict[str, dict[str | None, float]] = {}
     for row in cutoffs.collect():
         found.setdefault(row.measure, {})[row.stratum] = row.cutoff
     passes = F.lit(True)
     for measure in measures:
         own = found.get(measure)
         if own:
-            table = F.create_map(*(F.lit(x) for pair in sorted(own.items()) for x in pair))
-            cutoff = F.coalesce(F.try_element_at(table, F.col("stratum")), F.lit(own.get(ALL_STRATA, math.inf)))
+            unnamed = F.lit(own.pop(None, None)).cast("double")
+            table = F.create_map(*(F.lit(x) for pair in sorted(own.items()) for x in pair)).cast("map<string,double>")
+            cutoff = F.when(F.col("stratum").isNull(), unnamed).otherwise(F.try_element_at(table, F.col("stratum")))
             passes = passes & F.coalesce(F.col(measure) <= cutoff, F.lit(True))
     return passes
 

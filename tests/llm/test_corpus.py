@@ -128,6 +128,17 @@ def test_cutoffs_reject_bad_and_spare_good_texts(spark):
     assert all(not kept[i] for i in range(1900, 2000, 5)) and sum(kept[i] for i in range(2000) if i % 5) >= 0.97 * 1600
 
 
+def test_cutoffs_of_other_strata_reject_nothing(spark):
+    # Long words mark bad texts in one language and are usual in the other, which has too few labels for a cutoff.
+    def text(i: int, long: bool) -> str:
+        return " ".join(w * 4 if long else w for w in made_up_text(i, 30).split())
+
+    rows = [(i, text(i, i % 5 == 0), "en", int(i % 5 != 0)) for i in range(2000)] + [(i, text(i, True), "de", 1) for i in range(2000, 2040)]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, quality INT")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(documents.drop("quality"), documents.select("doc_id", "quality")).collect()}
+    assert sum(kept[i] for i in range(0, 2000, 5)) < 40 and all(kept[i] for i in range(2000, 2040))
+
+
 def test_model_prefers_the_text_it_knows(documents, nothing):
     scores = {r.doc_id: r for r in byte_model.score(documents, documents.where("doc_id = 1")).collect()}
     assert scores[1].score / scores[1].n_coded > scores[10].score / scores[10].n_coded
