@@ -78,7 +78,7 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_removed_bytes_match_a_scan_of_all_windows(documents, texts, nothing):
+def scan_all_windows(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int, bytes]]:
     seen, expected = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -88,11 +88,34 @@ def test_removed_bytes_match_a_scan_of_all_windows(documents, texts, nothing):
                 gone[at : at + 100] = b"\x01" * 100
             seen.add(data[at : at + 100])
         expected[i] = (len(data), sum(gone), bytes(gone).count(b"\x00\x01") + (gone[:1] == b"\x01"), bytes(b for b, g in zip(data, gone) if not g))
+    return expected
+
+
+def test_removed_bytes_match_a_scan_of_all_windows(documents, texts, nothing):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.without_repeats(documents).collect()}
-    assert found == expected
+    assert found == scan_all_windows(texts)
     assert substring_dedup.without_repeats(nothing).count() == 0
 
 
+def test_a_passage_shared_by_many_texts_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_CONTEXTS", 5)
+    sizes = []
+    compare = substring_dedup._compare_contexts
+
+    def watched(contexts, length):
+        sizes.extend(r["count"] for r in contexts.groupBy("anchor", "block").count().collect())
+        return compare(contexts, length)
+
+    monkeypatch.setattr(substring_dedup, "_compare_contexts", watched)
+    passage = made_up_text(7, 60)
+    # Some of the texts around the passage are shared in part, so windows across its edges repeat between blocks.
+    texts = {i: made_up_text(100 + i, 20) + made_up_text(200 + i % 7, 6) + passage + made_up_text(300 + i % 5, 4) + made_up_text(400 + i, 20) for i in range(60)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING").repartition(7)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.without_repeats(rows).collect()}
+    assert found == scan_all_windows(texts)
+    assert len(sizes) > 1 and max(sizes) <= 5
+
+
 def test_phrases_and_near_phrases_are_found(spark, documents, texts, nothing):
     quoted = " ".join(texts[1].split()[10:40])
     items = spark.createDataFrame([(1, quoted), (2, "ONE"), (3, None), (4, "!?"), (2, "ONE")], "item_id BIGINT, text STRING")
