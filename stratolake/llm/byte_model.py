@@ -7,10 +7,11 @@ probability.  A context's weighted probability mixes its own estimate with
 those of its longer contexts in equal parts, which gives every depth its share
 by how well it predicted the training texts.
 
-Spark counts the byte sequences of all training texts.  The model keeps the
-``CONTEXTS_PER_DEPTH`` most frequent sequences of each length, so its size is
-bounded; a context it does not hold leaves the prediction to the next shorter
-one.
+Spark counts the byte sequences of all training texts and weighs the contexts
+from the longest to the shortest.  The model is a table and holds every context
+seen; where a text has an unseen one, the next shorter one predicts.  The scores
+of the ``FREQUENT_SEQUENCES`` most frequent sequences go to every task, and all
+other sequences of the texts meet the table in a join.
 
 Texts are scored as lower-cased words joined by single spaces with a line feed
 at the end.  Beside the model's score stands a smoothed word-frequency score.
@@ -23,8 +24,8 @@ probability one half.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,11 @@ from stratolake.settings import staged
 from stratolake.sources import tables
 
 DEPTH = 4
-CONTEXTS_PER_DEPTH = 300_000
+FREQUENT_SEQUENCES = 300_000
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
 _SLOTS = 1 << 21
+_UNSEEN = 8 * math.log10(0.5)
 
 
 def _stream(data: np.ndarray, bounds: np.ndarray, spans: tuple[np.ndarray, ...], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,84 +70,89 @@ def _stream(data: np.ndarray, bounds: np.ndarray, spans: tuple[np.ndarray, ...],
     return grams[whole], owner[whole]
 
 
-def _choices(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight choices its place in the binary tree over bytes, and the way taken."""
-    for k in range(8):
-        yield (symbols >> np.uint64(8 - k)) | np.uint64(1 << k), (symbols >> np.uint64(7 - k)) & np.uint64(1)
+def _node(depth: int, key: Column) -> Column:
+    """Number of the node that the key has at ``depth``; a key ends with the context and a place in the binary tree over bytes."""
+    return key.bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1)).bitwiseOR(F.lit(depth << 56))
+
+
+def _choices(depths: list[int]) -> Column:
+    """The eight choices that code the last byte of the sequence ``key``: choice, way taken, and depth and node of each context."""
+    context, last = F.col("key").bitwiseAND(F.lit(~255)), F.col("key").bitwiseAND(F.lit(255))
+    return F.array(
+        *(
+            F.struct(
+                F.lit(k).alias("choice"),
+                F.shiftright(last, 7 - k).bitwiseAND(F.lit(1)).alias("way"),
+                F.lit(depth).alias("depth"),
+                _node(depth, context.bitwiseOR(F.shiftright(last.bitwiseOR(F.lit(256)), 8 - k))).alias("node"),
+            )
+            for k in range(8)
+            for depth in depths
+        )
+    )
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """ln of the gamma function for x >= 1/2, by Stirling's series eight steps up."""
-    x = np.asarray(x, np.float64)
-    shift = sum(np.log(x + k) for k in range(8))
-    x = x + 8
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
-
-
-@dataclass
-class ContextTree:
-    """Per depth: sorted node keys, the probability of a 1, and the weight of the node's own estimate."""
-
-    keys: list[np.ndarray] = field(default_factory=list)
-    ones: list[np.ndarray] = field(default_factory=list)
-    own: list[np.ndarray] = field(default_factory=list)
-
-    @classmethod
-    def from_counts(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """``counts[d]`` has the sequences of d context bytes and one more, with their frequencies."""
-        tree, deeper = cls(), None
-        for depth in reversed(range(len(counts))):
-            grams, times = counts[depth]
-            context, symbols = grams >> np.uint64(8), grams & np.uint64(255)
-            nodes, ways = (np.concatenate(x) if len(grams) else np.zeros(0, np.uint64) for x in zip(*_choices(symbols)))
-            keys, at = np.unique((np.tile(context, 8) << np.uint64(8)) | nodes, return_inverse=True)
-            tiled = np.tile(times.astype(np.float64), 8)
-            total, ones = np.bincount(at, tiled, len(keys)), np.bincount(at, tiled * ways, len(keys))
-            estimate = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
-            weighted, own = estimate, np.ones(len(keys))
-            if deeper is not None:
-                child_keys, child_weighted = deeper
-                parent = (((child_keys >> np.uint64(8)) & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | (child_keys & np.uint64(255))
-                place = np.minimum(np.searchsorted(keys, parent), max(len(keys) - 1, 0))
-                held = keys[place] == parent if len(keys) else np.zeros(len(parent), bool)
-                children = np.bincount(place[held], child_weighted[held], len(keys))
-                split = np.bincount(place[held], minlength=len(keys)) > 0
-                weighted = np.where(split, np.logaddexp(estimate, children) - np.log(2), estimate)
-                own = np.where(split, np.exp(estimate - np.log(2) - weighted), 1.0)
-            tree.keys.insert(0, keys)
-            tree.ones.insert(0, ((ones + 0.5) / (total + 1)).astype(np.float32))
-            tree.own.insert(0, own.astype(np.float32))
-            deeper = (keys, weighted)
-        return tree
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each sequence's last byte after the bytes before it."""
-        total = np.zeros(len(grams))
-        context, symbols = grams >> np.uint64(8), grams & np.uint64(255)
-        for nodes, ways in _choices(symbols):
-            mixed = np.full(len(grams), 0.5)
-            known = np.zeros(len(grams), bool)
-            for depth in reversed(range(len(self.keys))):
-                keys = self.keys[depth]
-                if not len(keys):
-                    continue
-                wanted = ((context & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | nodes
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = keys[at] == wanted
-                own = np.where(known, self.own[depth][at], 1.0)
-                mixed = np.where(found, own * self.ones[depth][at] + (1 - own) * mixed, mixed)
-                known |= found
-            total += np.log10(np.where(ways == 1, mixed, 1 - mixed))
-        return total
+    steps = F.log(x * (x + 1) * (x + 2) * (x + 3)) + F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    y = x + 8
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y) - steps
+
+
+def _weigh(grams: DataFrame, depth: int) -> DataFrame:
+    """The model: for every node the probability of a 1 where no longer context is known (node, one)."""
+    ones, total = F.col("ones").cast("double"), F.col("total").cast("double")
+    estimate = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - math.log(math.pi) - _log_gamma(total + 1)
+    counted = [F.sum("total").alias("total"), F.sum("ones").alias("ones")]
+    choices = grams.select("times", F.inline(_choices([depth]))).select("node", F.col("times").alias("total"), (F.col("times") * F.col("way")).alias("ones"))
+    longest = choices.groupBy("node").agg(*counted).withColumn("weighted", estimate).withColumn("own", F.lit(1.0))
+    levels = [staged(longest, "contexts")]
+    for shorter in reversed(range(depth)):
+        summed = levels[0].groupBy(_node(shorter, F.col("node")).alias("node")).agg(*counted, F.sum("weighted").alias("longer"))
+        ahead = F.col("longer") - F.col("estimate")
+        mixed = F.greatest("longer", "estimate") + F.log1p(F.exp(-F.abs(ahead))) - math.log(2)
+        level = summed.withColumn("estimate", estimate).withColumns({"weighted": mixed, "own": 1 / (1 + F.exp(ahead))})
+        levels.insert(0, staged(level.drop("longer", "estimate"), "contexts"))
+    # ``sure`` is what the shorter contexts add to the prediction, ``left`` the share they leave to longer ones.
+    one = (F.col("ones") + 0.5) / (F.col("total") + 1)
+    above, model = None, None
+    for held, level in enumerate(levels):
+        level = level.select("node", one.alias("p"), "own")
+        if above is None:
+            level = level.withColumns({"sure": F.lit(0.0), "left": F.lit(1.0)})
+        else:
+            level = level.withColumn("parent", _node(held - 1, F.col("node"))).join(above, "parent")
+        known = level.select("node", (F.col("sure") + F.col("left") * F.col("p")).alias("one"))
+        model = known if model is None else model.unionByName(known)
+        above = level.select(
+            F.col("node").alias("parent"),
+            (F.col("sure") + F.col("left") * F.col("own") * F.col("p")).alias("sure"),
+            (F.col("left") * (1 - F.col("own"))).alias("left"),
+        )
+    return staged(model, "model")
+
+
+def _log10(grams: DataFrame, model: DataFrame, depths: list[int]) -> DataFrame:
+    """log10 probability of each distinct sequence's last byte after the bytes before it: key, log10.
+
+    Sequences of which the model knows no node are left out; theirs is ``_UNSEEN``.
+    """
+    choices = grams.select("key", F.inline(_choices(depths)))
+    # Contexts of up to one byte are few and every sequence has them, so they go to all tasks.
+    few = F.broadcast(model.where(F.col("node") < F.lit(2 << 56)))
+    found = choices.where("depth >= 2").join(model, "node").unionByName(choices.where("depth < 2").join(few, "node"))
+    longest = found.repartition("key").groupBy("key", "choice", "way").agg(F.max_by("one", "depth").alias("one"))
+    chance = F.when(F.col("way") == 1, F.col("one")).otherwise(1 - F.col("one"))
+    return longest.groupBy("key").agg((F.sum(F.log10(chance)) + (8 - F.count(F.lit(1))) * math.log10(0.5)).alias("log10"))
 
 
 class _Scores:
-    """Scores of sequences, remembered in a table of fixed size."""
+    """Scores of the frequent sequences, NaN for others; those last asked for are remembered in a table of fixed size."""
 
-    def __init__(self, tree: ContextTree):
-        self._tree = tree
+    def __init__(self, frequent: np.ndarray, logs: np.ndarray):
+        self._frequent, self._logs = frequent, logs
         self._keys = np.full(_SLOTS, np.iinfo(np.uint64).max, np.uint64)
-        self._values = np.zeros(_SLOTS, np.float32)
+        self._values = np.zeros(_SLOTS)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         slots = (mix(grams) & np.uint64(_SLOTS - 1)).astype(np.int64)
@@ -153,7 +160,10 @@ class _Scores:
         missing = np.flatnonzero(self._keys[slots] != grams)
         if len(missing):
             new, at = np.unique(grams[missing], return_inverse=True)
-            scores = self._tree.log10(new).astype(np.float32)
+            scores = np.full(len(new), np.nan)
+            if len(self._frequent):
+                found = np.minimum(np.searchsorted(self._frequent, new), len(self._frequent) - 1)
+                scores = np.where(self._frequent[found] == new, self._logs[found], np.nan)
             values[missing] = scores[at]
             places = (mix(new) & np.uint64(_SLOTS - 1)).astype(np.int64)
             self._keys[places], self._values[places] = new, scores
@@ -184,16 +194,27 @@ def _count(texts: DataFrame, depth: int | None = None) -> DataFrame:
     return texts.select("text").mapInArrow(convert, "key BIGINT, times BIGINT").groupBy("key").agg(F.sum("times").alias("times"))
 
 
-def train(texts: DataFrame, depth: int = DEPTH) -> ContextTree:
-    """Fit a model with contexts of up to ``depth`` bytes (at most 6) to all the texts."""
+def train(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, DataFrame]:
+    """Fit a model with contexts of up to ``depth`` bytes (at most 6) to all the texts.
+
+    Returns the model and the scores of its most frequent sequences (key, log10).
+    """
     grams = staged(_count(texts, depth), "byte-sequences")
-    counts = []
-    for held in range(depth + 1):
-        shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * (held + 1))) - 1))
-        table = grams.groupBy(shorter.alias("key")).agg(F.sum("times").alias("times"))
-        rows = table.orderBy(F.desc("times"), "key").limit(CONTEXTS_PER_DEPTH).toArrow()
-        counts.append((rows.column("key").to_numpy().astype(np.uint64), rows.column("times").to_numpy()))
-    return ContextTree.from_counts(counts)
+    model = _weigh(grams, depth)
+    return model, _log10(grams.orderBy(F.desc("times"), "key").limit(FREQUENT_SEQUENCES), model, [depth])
+
+
+def _uses(keys: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
+    """For each of ``count`` rows the list of its distinct keys and how often it has them."""
+    by = np.lexsort((keys, rows))
+    keys, rows = keys[by], rows[by]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    places = np.flatnonzero(new)
+    pairs = [pa.array(keys[places].astype(np.int64)), pa.array(np.diff(np.r_[places, len(keys)]).astype(np.int64))]
+    return pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(rows[places], np.arange(count + 1)).astype(np.int32)), pa.StructArray.from_arrays(pairs, names=["key", "uses"])
+    )
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -215,13 +236,15 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     top = words.orderBy(F.desc("times"), "key").limit(FREQUENT_WORDS).toArrow()
     frequent, times = top.column("key").to_numpy().astype(np.uint64), top.column("times").to_numpy()
     order = np.argsort(frequent)
-    shared = documents.sparkSession.sparkContext.broadcast((train(training), frequent[order], times[order]))
-    pair = pa.struct([("key", pa.int64()), ("uses", pa.int64())])
-    names = ["doc_id", "n_words", "n_frequent", "frequent_score", "n_coded", "score", "rare"]
+    model, sequences = train(training)
+    scores_of = sequences.toArrow().sort_by("key")
+    known = scores_of.column("key").to_numpy().astype(np.uint64), scores_of.column("log10").to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast((known, frequent[order], times[order]))
+    names = ["doc_id", "n_words", "n_frequent", "frequent_score", "n_coded", "frequent_sequences", "rare", "rare_sequences"]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, uses = shared.value
-        logs, scores = np.log10(uses + SMOOTHING), _Scores(tree)
+        known, common, uses = shared.value
+        logs, scores = np.log10(uses + SMOOTHING), _Scores(*known)
         for batch in batches:
             for start, stop, data, bounds in text_slices(batch.column("text")):
                 count, data = stop - start, lower_ascii(data)
@@ -235,34 +258,25 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
                     base = np.bincount(rows[held], logs[at[held]], count)
                 else:
                     base = np.zeros(count)
-                # Rare words leave as (word, uses) lists and meet their counts in a join.
-                left, owner = hashes[~held], rows[~held]
-                by = np.lexsort((left, owner))
-                left, owner = left[by], owner[by]
-                new = np.ones(len(left), bool)
-                new[1:] = (left[1:] != left[:-1]) | (owner[1:] != owner[:-1])
-                places = np.flatnonzero(new)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(owner[places], np.arange(count + 1)).astype(np.int32)),
-                    pa.StructArray.from_arrays(
-                        [pa.array(left[places].astype(np.int64)), pa.array(np.diff(np.r_[places, len(left)]).astype(np.int64))], fields=list(pair)
-                    ),
-                )
-                grams, of = _stream(data, bounds, spans, len(tree.keys) - 1)
+                grams, of = _stream(data, bounds, spans, DEPTH)
+                values = scores(grams)
+                rare = np.isnan(values)
                 columns = [
                     batch.column("doc_id").slice(start, count).cast(pa.int64()),
                     pa.array(np.bincount(rows, minlength=count)),
                     pa.array(np.bincount(rows[held], minlength=count)),
-                    pa.array(base),
+                    pa.array(base.astype(np.float64)),
                     pa.array(np.bincount(of, minlength=count)),
-                    pa.array(np.bincount(of, scores(grams), count)),
-                    lists,
+                    pa.array(np.bincount(of[~rare], values[~rare], count).astype(np.float64)),
+                    # Rare words and sequences leave as (key, uses) lists and meet their counts and scores in joins.
+                    _uses(hashes[~held], rows[~held], count),
+                    _uses(grams[rare], of[rare], count),
                 ]
                 yield pa.record_batch(columns, names=names)
 
     schema = (
-        "doc_id BIGINT, n_words BIGINT, n_frequent BIGINT, frequent_score DOUBLE, n_coded BIGINT, score DOUBLE, "
-        "rare ARRAY<STRUCT<key: BIGINT, uses: BIGINT>>"
+        "doc_id BIGINT, n_words BIGINT, n_frequent BIGINT, frequent_score DOUBLE, n_coded BIGINT, frequent_sequences DOUBLE, "
+        "rare ARRAY<STRUCT<key: BIGINT, uses: BIGINT>>, rare_sequences ARRAY<STRUCT<key: BIGINT, uses: BIGINT>>"
     )
     scored = staged(documents.mapInArrow(convert, schema), "scores")
     rare = scored.select("doc_id", F.inline("rare")).join(words, "key", "left")
@@ -271,11 +285,17 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
         F.sum(F.col("uses") * F.log10(seen + SMOOTHING)).alias("rare_score"),
         F.sum(F.when(seen > 0, F.col("uses")).otherwise(0)).alias("n_rare_known"),
     )
+    used = scored.select("doc_id", F.inline("rare_sequences"))
+    scores = _log10(used.select("key").distinct(), model, list(range(DEPTH + 1)))
+    predicted = used.join(scores, "key", "left").groupBy("doc_id").agg(
+        F.sum(F.col("uses") * F.coalesce("log10", F.lit(_UNSEEN))).alias("rare_sequences_score")
+    )
     tokens = F.col("n_words") + 1
     whole = float(np.log10(train_tokens + SMOOTHING * (distinct + 1)))
     return (
-        scored.drop("rare")
+        scored.drop("rare", "rare_sequences")
         .join(looked_up, "doc_id", "left")
+        .join(predicted, "doc_id", "left")
         .select(
             "doc_id",
             tokens.alias("n_tokens"),
@@ -285,7 +305,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
                 F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + float(np.log10(ends + SMOOTHING)) - tokens * whole
             ).alias("base_score"),
             "n_coded",
-            "score",
+            (F.col("frequent_sequences") + F.coalesce("rare_sequences_score", F.lit(0.0))).alias("score"),
         )
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import math
 import os
 import random
 import re
@@ -169,6 +171,50 @@ def test_model_prefers_the_text_it_knows(documents, nothing):
     assert byte_model.score(nothing, nothing).count() == 0
 
 
+def test_every_sequence_counts_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(byte_model, "FREQUENT_SEQUENCES", 20)
+    texts = {i: made_up_text(500 + i, 40) for i in range(6)} | {6: "unseen Words 123", 7: None}
+    counts, longer = {}, {}
+
+    def choices(text):
+        data = b"\n" * 4 + " ".join(WORD.findall(text or "")).lower().encode() + b"\n"
+        for i in range(4, len(data)):
+            for k in range(8):
+                yield data[i - 4 : i], (256 | data[i]) >> (8 - k), data[i] >> (7 - k) & 1
+
+    for i in range(4):
+        for context, node, way in choices(texts[i]):
+            for d in range(5):
+                counts.setdefault((context[4 - d :], node), [0, 0])[way] += 1
+                if d:
+                    longer.setdefault((context[5 - d :], node), set()).add((context[4 - d :], node))
+
+    @functools.cache
+    def weigh(key):
+        zeros, ones = counts[key]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        if len(key[0]) == 4:
+            return own, 1.0
+        deeper = sum(weigh(k)[0] for k in longer[key])
+        both = np.logaddexp(own, deeper)
+        return both - math.log(2), math.exp(own - both)
+
+    def chance(context, node, d=0):
+        key = (context[4 - d :], node)
+        if key not in counts:
+            return 0.5
+        one = (counts[key][1] + 0.5) / (sum(counts[key]) + 1)
+        if d == 4 or (context[3 - d :], node) not in counts:
+            return one
+        own = weigh(key)[1]
+        return own * one + (1 - own) * chance(context, node, d + 1)
+
+    rows = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING")
+    found = {r.doc_id: r.score for r in byte_model.score(rows, rows.where("doc_id < 4")).collect()}
+    for i, text in texts.items():
+        assert found[i] == pytest.approx(sum(math.log10(p if way else 1 - p) for c, n, way in choices(text) for p in [chance(c, n)]), rel=1e-6)
+
+
 def test_shards_are_even_and_numbered(spark, nothing):
     rows = spark.range(5000).select("id", (F.col("id") % 97 + 1).alias("size"), F.when(F.col("id") % 3 > 0, F.lit(7)).alias("kind"))
     found = kd_shards.kd_shards(rows, ["kind", "size"], "size", "id", 6).groupBy("shard").agg(F.sum("size"), F.count("*"), F.max("slot"), F.countDistinct("slot")).collect()
