@@ -21,6 +21,7 @@ without a label, or with a null one, are never used for training.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -217,14 +218,25 @@ def fit_tagger(texts: list[str | None] | pa.Array, toxic: list[int], epochs: int
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Tagger:
-    """Fit a tagger on up to ``TRAIN_DOCUMENTS`` documents of each class of ``labels`` (doc_id, toxic)."""
+    """Fit a tagger on up to ``TRAIN_DOCUMENTS`` documents of each class of ``labels`` (doc_id, toxic).
+
+    One task fits it, so the texts never pass through the driver.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     chosen = [
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS) for kind in (0, 1)
     ]
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    rows = sample.toArrow().sort_by("doc_id").combine_chunks()
-    return fit_tagger(rows.column("text").combine_chunks(), rows.column("toxic").to_pylist())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if len(batch)]
+        if parts:
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            fitted = fit_tagger(rows.column("text").combine_chunks(), rows.column("toxic").to_pylist())
+            yield pa.record_batch([pa.array([pickle.dumps(fitted)], pa.binary())], names=["tagger"])
+
+    fitted = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "tagger BINARY").first()
+    return pickle.loads(fitted.tagger) if fitted else fit_tagger([], [])
 
 
 def tag(documents: DataFrame, tagger: Tagger) -> DataFrame:
