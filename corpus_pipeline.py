@@ -4,7 +4,9 @@ Each stage takes the documents that the one before it kept, and returns them
 with the same columns; the last returns token ids.  Between stages the
 documents are written to the shared folder and read again, so a lost executor
 costs at most one stage's work.  Rows without an id pass the filters by id
-unjudged and leave with the deduplication stages.
+unjudged and leave with the deduplication stages.  Null and empty texts are
+clean and alike to nothing, so they stay and get no tokens.  Empty tables give
+an empty result; without labels or benchmark items nothing is dropped for them.
 """
 
 from __future__ import annotations
@@ -36,11 +38,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that repeat earlier text; drop documents of which nothing is left.
 
-    Parts of a character at a cut are dropped.
+    A character that a cut would split goes as a whole.
     """
-    left = substring_dedup.without_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes").select("doc_id", "n_removed", "kept")
-    clean = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, clean).otherwise(F.col("text"))
+    left = substring_dedup.without_repeats(docs, whole_characters=True)
+    left = left.where("n_removed = 0 OR n_removed < n_bytes").select("doc_id", "n_removed", "kept")
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (
         docs.join(left, "doc_id")
         .withColumn("text", text)
