@@ -35,7 +35,7 @@ def exact_avg(c: Column) -> Column:
     return F.when(inexact > 0, F.avg(c)).otherwise(exact)
 
 
-def daily_rollup(silver: DataFrame, keys=("city", "date")) -> DataFrame:
+def daily_rollup(silver: DataFrame, keys=("city", "date"), *extra: Column) -> DataFrame:
     """One row per (city, date): mean and max temperature, total rain, mean wind.
 
     Aggregates ignore NULLs and a sum of nothing is NULL, not 0.  Every hour
@@ -43,13 +43,14 @@ def daily_rollup(silver: DataFrame, keys=("city", "date")) -> DataFrame:
     are exact (decimal), so the same readings give bit-identical gold however
     the rows were partitioned.  The plan is a partial aggregate on each map
     task followed by a final one, so only one row per key per task crosses
-    the shuffle.
+    the shuffle.  ``extra`` aggregates follow the usual columns.
     """
     gold = silver.groupBy(*keys).agg(
         exact_avg(F.col("temperature_2m")).alias("avg_temperature"),
         F.max("temperature_2m").alias("max_temperature"),
         exact_sum(F.col("precipitation")).alias("total_precipitation"),
         exact_avg(F.col("windspeed_10m")).alias("avg_windspeed"),
+        *extra,
     )
-    extra = [k for k in keys if k not in GOLD_COLUMNS]
-    return gold.select(*GOLD_COLUMNS, *extra)
+    others = [c for c in gold.columns if c not in GOLD_COLUMNS]
+    return gold.select(*GOLD_COLUMNS, *others)

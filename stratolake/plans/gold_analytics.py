@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.functions.timeparse import month_start
-from stratolake.operators.rollup import exact_avg
+from stratolake.operators.rollup import exact_avg, exact_sum
 from stratolake.operators.components import connected_components
 from stratolake.operators.proximity import neighbour_pairs
 from stratolake.operators.streaks import consecutive_runs, summarise_runs
@@ -166,7 +166,7 @@ def daily_city_rank(gold: DataFrame) -> DataFrame:
 
 def top_rainiest_cities(gold: DataFrame, k: int = 10) -> DataFrame:
     """The k cities with the most total precipitation, ranked 1..k (ties by city)."""
-    totals = gold.groupBy("city").agg(F.sum("total_precipitation").alias("total")).where(F.col("total").isNotNull())
+    totals = gold.groupBy("city").agg(exact_sum(F.col("total_precipitation")).alias("total")).where(F.col("total").isNotNull())
     top = totals.orderBy(F.desc("total"), F.asc("city")).limit(k)
     return top.select(
         "city", "total", F.row_number().over(Window.orderBy(F.desc("total"), F.asc("city"))).cast("int").alias("rank")

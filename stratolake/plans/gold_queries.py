@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratolake.operators.rollup import exact_avg
 from stratolake.schemas import GOLD_COLUMNS, HOT_DAY_THRESHOLD
 
 DEFAULT_DAY = dt.date(2025, 6, 15)
@@ -124,7 +125,7 @@ def warmest_day(gold: DataFrame) -> DataFrame:
     """The date whose cities' daily means average highest (NULLs last, ties to the earliest)."""
     return (
         gold.groupBy("date")
-        .agg(F.avg("avg_temperature").alias("daily_avg_temp"))
+        .agg(exact_avg(F.col("avg_temperature")).alias("daily_avg_temp"))
         .orderBy(F.desc_nulls_last("daily_avg_temp"), F.asc("date"))
         .limit(1)
     )
@@ -165,7 +166,7 @@ COMPARE_CITIES_SQL = "SELECT city, avg_temperature, avg_windspeed FROM gold WHER
 HOT_CITY_DAYS_SQL = "SELECT city, max_temperature FROM gold WHERE max_temperature > 30"
 CITY_AVERAGES_SQL = "SELECT city, avg(avg_temperature) AS avg_temp, avg(avg_windspeed) AS avg_wind FROM gold GROUP BY city"
 WARMEST_DAY_SQL = (
-    "SELECT date, avg(avg_temperature) AS daily_avg_temp FROM gold GROUP BY date "
+    "SELECT date, avg(CAST(avg_temperature AS DECIMAL(38, 18))) AS daily_avg_temp FROM gold GROUP BY date "
     "ORDER BY daily_avg_temp DESC NULLS LAST, date LIMIT 1"
 )
 CITY_DAYS_BY_TEMPERATURE_SQL = (

@@ -8,12 +8,17 @@ against the distinct bronze city-days, so no city-day ever mixes sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratolake.operators.rollup import daily_rollup
-from stratolake.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
-from stratolake.sources.lake import write_partitions
+from stratolake.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
+from stratolake.settings import staged
+from stratolake.sources.lake import Lake, read_dataset, write_partitions
+
+# Silver files of a merge also say where each row comes from; files of the silver job leave it out.
+ORIGIN_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("origin", T.StringType())])
 
 
 def legacy_order() -> list:
@@ -56,6 +61,24 @@ def write_merged_history(merged: DataFrame, lake) -> None:
     write_partitions(merged, lake.silver, "date", sort_within=("city", "timestamp"))
 
 
+def merge_history_into_silver(spark: SparkSession, lake: Lake, legacy: DataFrame) -> None:
+    """Complete the lake's silver with the archive, so that every reader of silver sees the full history.
+
+    Rewrites the dates that the archive has rows for, and those that hold
+    archive rows of an earlier run.  Archive rows are stored with their origin
+    and never count as bronze: each run replaces them by the archive as it is
+    now, or by bronze rows where a city-day has got some.  A date that would
+    be left without any row keeps its old ones.
+    """
+    stored = read_dataset(spark, lake.silver, ORIGIN_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], ORIGIN_SCHEMA)
+    archived = legacy.select(F.to_date("timestamp").alias("date")).unionByName(stored.where("origin = 'legacy'").select("date"))
+    dates = [r["date"] for r in archived.distinct().collect()]
+    bronze = stored.where(F.col("date").isin(dates) & (F.coalesce("origin", F.lit("bronze")) == "bronze"))
+    write_merged_history(staged(merge_legacy_archive(bronze, legacy), "merged-history"), lake)
+
+
 def legacy_conflict_report(legacy: DataFrame) -> DataFrame:
     """Archive city-hours holding two or more distinct rows, with the temperature the merge keeps."""
     columns = legacy.columns
@@ -109,6 +132,8 @@ LEGACY_KEPT_SQL = """
 )
 """
 
+SILVER_WITH_HISTORY_SQL = LEGACY_KEPT_SQL + "SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date FROM merged"
+
 MERGE_LEGACY_ARCHIVE_SQL = LEGACY_KEPT_SQL + "SELECT * FROM merged"
 
 GOLD_FROM_MERGED_HISTORY_SQL = LEGACY_KEPT_SQL + "SELECT * FROM merged_gold"

@@ -253,7 +253,7 @@ def _fingerprints(docs: DataFrame, measures) -> dict[dt.date, str]:
     return {r["folder_day"]: f"{r['documents']}:{r['content']}:{','.join(measures)}" for r in prints.collect()}
 
 
-def _documents_of(docs: DataFrame, days: list[dt.date]) -> DataFrame:
+def documents_of(docs: DataFrame, days: list[dt.date]) -> DataFrame:
     """The days' documents; year and month, where the documents have them, are filtered in the scan."""
     part = docs.where(F.col("folder_day").isin(days))
     if {"year", "month"} <= set(docs.columns):
@@ -288,7 +288,7 @@ def backfill(spark: SparkSession, docs: DataFrame, lake: lk.Lake, measures=MEASU
     for d in open_days:
         batches.setdefault((12 * d.year + d.month - 1) // months_per_batch, []).append(d)
     for _, days in sorted(batches.items()):
-        staged = candidate_rows(_documents_of(docs, days), measures).checkpoint()
+        staged = candidate_rows(documents_of(docs, days), measures).checkpoint()
         report = [r.asDict() for r in failing_rules(day_report(staged)).collect()]
         for row in report:
             _log_report(row)

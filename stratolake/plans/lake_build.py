@@ -14,14 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratolake.operators.landings import latest_landings, with_folder_day
 from stratolake.operators.quality import day_report, failing_rules
 from stratolake.operators.readings import candidate_rows
 from stratolake.operators.rollup import daily_rollup
-from stratolake.schemas import MEASURES, SILVER_COLUMNS
+from stratolake.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
 
 
 def kept_documents(landings: DataFrame) -> DataFrame:
@@ -77,19 +77,31 @@ def landings_of_day(landings: DataFrame, day) -> DataFrame:
 
 
 def gold_from_landings(landings: DataFrame, day=None) -> DataFrame:
-    """Gold of every landed day that passes its gates (only ``day`` when given)."""
+    """Gold of every landed day that passes its gates (only ``day`` when given).
+
+    The documents are scanned and parsed once: every city-day is rolled up
+    together with a flag that tells whether it breaks a gate, and days with a
+    flagged city are dropped afterwards.  That window holds one row per city
+    of a day.
+    """
     if day is not None:
         landings = landings_of_day(landings, day)
-    return daily_rollup(silver_from_landings(landings).silver)
+    rows = candidate_rows(kept_documents(landings)).where("pos IS NULL OR first_at_hour")
+    breaks = ~F.col("valid_json") | (F.col("pos").isNotNull() & (F.col("outside_day") | F.col("temperature_range") | F.col("windspeed_range")))
+    keys = ("city", "date", "folder_day")
+    city_days = daily_rollup(rows.withColumn("breaks", breaks), keys, F.bool_or("breaks").alias("breaks"))
+    failed = F.bool_or("breaks").over(Window.partitionBy("folder_day"))
+    return city_days.withColumn("failed", failed).where(~F.col("failed") & F.col("date").isNotNull()).select(*GOLD_COLUMNS)
 
 
-def lake_build_sql(measures=MEASURES) -> str:
+def lake_build_sql(measures=MEASURES, landings: str = "bronze_weather") -> str:
     """Reference SQL (DuckDB dialect) for the lake build over the raw table ``bronze_weather``.
 
     Queries over gold prefix it as a WITH clause.  It states the same rules
     in plain SQL: latest landing per city-day, strict hour parsing, lowest
     position per (city, hour), whole-day gates on invalid JSON, range and
     outside-day rows; exact decimal sums.  ``silver`` carries ``measures``.
+    ``landings`` names the landing table or a part of it.
     """
     arrays = ",\n".join(
         f"         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.{m}') AS VARCHAR[]) END AS {m}_arr"
@@ -103,7 +115,7 @@ WITH landed AS (
   SELECT doc_id, city, body,
          make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS folder_day,
          row_number() OVER (PARTITION BY city, year, month, day ORDER BY ingested_at DESC, doc_id DESC) AS rn
-  FROM bronze_weather
+  FROM {landings}
 ), kept AS (
   SELECT doc_id, city, folder_day, json_valid(body) AS valid_json,
          CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) END AS t_arr,

@@ -22,15 +22,18 @@ from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
 from stratolake.plans.lake_build import gold_from_landings, silver_from_landings
 from stratolake.plans import jobs, models
+from stratolake.plans.city_names import renamed_spellings, with_configured_names
 from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
+from stratolake.plans.late_landings import catch_up
 from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
+from stratolake.plans import recovery, weather_reports
 from stratolake.schemas import GOLD_SCHEMA, REQUESTED_VARIABLES, SILVER_SCHEMA
-from stratolake.settings import ensure_checkpoint_dir, fresh_lake
+from stratolake.settings import ensure_checkpoint_dir, fresh_lake, staged
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
 from stratolake.sources.fetch import fetch_responses, replay_transport
-from stratolake.sources.lake import Lake, land_bronze, read_dataset, read_gold
+from stratolake.sources.lake import Lake, land_bronze, read_dataset, read_gold, read_silver
 from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
 from stratolake.streaming.landing_log import append_to_log
 from stratolake.streaming.silver_stream import (
@@ -223,6 +226,10 @@ def dag_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.dag_run_audit(tables.dag_runs(spark, tables_dir), _landings(spark, tables_dir))
 
 
+def recovery_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recovery.recovery_request_plan(tables.locations(spark, tables_dir), _landings(spark, tables_dir))
+
+
 def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of every landed day that passes its gates, derived from ``bronze_weather``."""
     return silver_from_landings(_landings(spark, tables_dir)).silver
@@ -244,6 +251,10 @@ def hourly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ga.hourly_climatology(silver_table(spark, tables_dir))
 
 
+def rain_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_reports.rain_events(silver_table(spark, tables_dir))
+
+
 def daily_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ga.daily_peak_hour(silver_table(spark, tables_dir))
 
@@ -310,6 +321,14 @@ def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged if merged is not None else spark.createDataFrame([], schema)
 
 
+def silver_history_merge_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill a new lake, complete its silver with the archive and return all silver rows."""
+    lake = _backfilled_lake(spark, tables_dir, "silver_history")
+    history.merge_history_into_silver(spark, lake, tables.legacy_hourly(spark, tables_dir))
+    silver = read_silver(spark, lake)
+    return silver if silver is not None else spark.createDataFrame([], SILVER_SCHEMA)
+
+
 def _merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.merge_legacy_archive(silver_table(spark, tables_dir), tables.legacy_hourly(spark, tables_dir))
 
@@ -332,6 +351,9 @@ def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Months per backfill batch in the runnable forms (a stop loses at most one batch).
 BACKFILL_MONTHS = 4
 
+# Landings after this time count as late in ``catch_up_late_landings``.
+LATE_FROM = "2025-11-28 00:00:00+00:00"
+
 
 def _new_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(fresh_lake(spark, label))
@@ -408,6 +430,30 @@ def backfill_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold_written(spark, _backfilled_lake(spark, tables_dir, "backfill"))
 
 
+def catch_up_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a lake from the landings up to a day, apply the later ones, and return the gold rows that changed."""
+    landings, until = _landings(spark, tables_dir), F.lit(LATE_FROM).cast("timestamp")
+    lake = _new_lake(spark, "late_landings")
+    jobs.backfill(spark, kept_documents(landings.where(F.col("ingested_at") <= until)), lake, months_per_batch=BACKFILL_MONTHS)
+    return catch_up(spark, landings, lake, until, BACKFILL_MONTHS).changes
+
+
+def conform_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill a lake with cities named as configured; logs every renamed spelling and returns all gold rows."""
+    landings = _landings(spark, tables_dir)
+    renamed = staged(renamed_spellings(landings, tables.locations(spark, tables_dir)), "renamed-cities")
+    for row in renamed.orderBy("spelling").toLocalIterator():
+        jobs.LOG.info("landings of %r count as %r", row["spelling"], row["city"])
+    lake = _new_lake(spark, "configured_names")
+    jobs.backfill(spark, kept_documents(with_configured_names(landings, renamed)), lake, months_per_batch=BACKFILL_MONTHS)
+    return _gold_written(spark, lake)
+
+
+def dashboard_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill a lake and publish its daily key figures as table ``daily_kpis``; returns the table."""
+    return weather_reports.publish_daily_kpis(spark, _backfilled_lake(spark, tables_dir, "dashboard"))
+
+
 def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a lake, register its gold folder as table ``gold`` and return the table."""
     lake = _backfilled_lake(spark, tables_dir, "catalog")
@@ -437,7 +483,7 @@ def compact_bronze_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     landings = _landings(spark, tables_dir).where((F.col("year") == "2025") & (F.col("month") == "06"))
     kept = latest_landings(landings)
     land_bronze(kept, lake)
-    return _compact_bronze_month(spark, kept_documents(landings), lake, "2025-06")
+    return _compact_bronze_month(spark, lake, "2025-06", kept_documents(landings))
 
 
 # ------------------------------------------------------------------ streaming jobs

@@ -1,4 +1,4 @@
-"""Registering the gold folder as a catalog table."""
+"""Registering lake folders as catalog tables."""
 
 from __future__ import annotations
 
@@ -15,12 +15,12 @@ GOLD_DDL = (
 OWNED = "stratolake.registered"
 
 
-def _registered_at(spark: SparkSession, table: str) -> str:
+def _registered_at(spark: SparkSession, table: str, kind: str) -> str:
     """The folder of a table that this module registered; raises for any other table."""
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    if properties.get(OWNED) != "gold" or about.get("Type") != "EXTERNAL":
-        raise ValueError(f"table {table} exists and was not registered as a gold table; drop or rename it, or choose another name")
+    if properties.get(OWNED) != kind or about.get("Type") != "EXTERNAL":
+        raise ValueError(f"table {table} exists and was not registered as a {kind} table; drop or rename it, or choose another name")
     return about["Location"]
 
 
@@ -33,24 +33,29 @@ def _same_path(a: str, b: str) -> bool:
 
 
 def register_gold(spark: SparkSession, gold_path: str, table: str = "gold") -> str:
-    """Create or refresh the external table over the gold folder and discover all date partitions.
+    """Create or refresh the external table over the gold folder; see ``register_dataset``."""
+    return register_dataset(spark, gold_path, table, GOLD_DDL, "date", "gold")
 
-    Running it again after new days were written makes them visible; running
-    it twice changes nothing.  An earlier gold table of the same name is pointed at
-    this folder; its files stay.  Any other table of that name is left alone and
-    raises ``ValueError``.
+
+def register_dataset(spark: SparkSession, path: str, table: str, ddl: str, partition: str, kind: str) -> str:
+    """Create or refresh an external table over a partitioned folder and discover all partitions.
+
+    Running it again after new partitions were written makes them visible;
+    running it twice changes nothing.  An earlier table of the same name and
+    kind is pointed at this folder; its files stay.  Any other table of that
+    name is left alone and raises ``ValueError``.
     """
-    if spark.catalog.tableExists(table) and not _same_path(_registered_at(spark, table), gold_path):
+    if spark.catalog.tableExists(table) and not _same_path(_registered_at(spark, table, kind), path):
         spark.sql(f"DROP TABLE {table}")
     if not spark.catalog.tableExists(table):
         spark.sql(
-            f"CREATE TABLE {table} ({GOLD_DDL}) USING parquet PARTITIONED BY (date) LOCATION '{gold_path}' "
-            f"TBLPROPERTIES ('{OWNED}' = 'gold')"
+            f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({partition}) LOCATION '{path}' "
+            f"TBLPROPERTIES ('{OWNED}' = '{kind}')"
         )
     try:
         spark.catalog.recoverPartitions(table)
     except Py4JJavaError as error:
-        # No gold day written yet: the table stays registered and empty.
+        # Nothing written yet: the table stays registered and empty.
         if "FileNotFoundException" not in error.java_exception.getClass().getName():
             raise
     spark.catalog.refreshTable(table)

@@ -74,11 +74,16 @@ def replay_transport(request: dict) -> tuple[int, str | None]:
     return 200, body
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _is_json(body: str | None) -> bool:
+    """True for one valid JSON value; a bare NaN or Infinity is none."""
     if body is None:
         return False
     try:
-        json.loads(body)
+        json.loads(body, parse_constant=_refuse)
     except ValueError:
         return False
     return True

@@ -21,7 +21,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,10 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold/weather"
 
+    @property
+    def daily_kpis(self) -> str:
+        return f"{self.root}/gold/daily_kpis"
+
     @property
     def progress(self) -> str:
         return f"{self.root}/_progress"
@@ -139,6 +143,11 @@ def land_bronze(kept: DataFrame, lake: Lake) -> None:
     )
 
 
+def city_day_id() -> Column:
+    """A document's id: a hash of its city-day, the same whether it is read from its file or from a compact month."""
+    return F.xxhash64("city", "year", "month", "day")
+
+
 def add_to_compact_month(kept: DataFrame, lake: Lake, day) -> None:
     """Add a day's new landings to its month's compact copy, if there is one; readers take the newest per city."""
     if read_compact_month(kept.sparkSession, lake, day) is None:
@@ -146,7 +155,7 @@ def add_to_compact_month(kept: DataFrame, lake: Lake, day) -> None:
     rows = kept.select(
         "city",
         F.lit(as_date(day)).alias("date"),
-        F.xxhash64("city", "year", "month", "day").alias("doc_id"),
+        city_day_id().alias("doc_id"),
         "body",
         F.current_timestamp().alias("landed_at"),
         "year",
@@ -158,7 +167,7 @@ def add_to_compact_month(kept: DataFrame, lake: Lake, day) -> None:
 def _file_documents(raw: DataFrame) -> DataFrame:
     """Bronze files as documents; the line end that the text writer adds is taken off, others belong to the body."""
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+        city_day_id().alias("doc_id"),
         "city",
         folder_day().alias("folder_day"),
         F.regexp_replace("value", "\\n\\z", "").alias("body"),
@@ -172,32 +181,33 @@ def read_bronze_day(spark: SparkSession, lake: Lake, day) -> DataFrame | None:
 
     A compacted month is read from its compact copy; otherwise the day's
     city folders are listed through a glob on the day, never the whole tree.
-    Returns doc_id (a hash of the source file), city, folder_day and body.
+    Returns doc_id (see ``city_day_id``), city, folder_day and body.
     """
     d = as_date(day)
     y, m, dd = f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}"
     compact = read_compact_month(spark, lake, d)
     if compact is not None:
-        newest = F.max_by(F.struct("doc_id", "body"), F.struct("landed_at", "doc_id")).alias("_kept")
+        newest = F.max_by("body", F.struct("landed_at", "doc_id")).alias("body")
         docs = compact.where(F.col("date") == F.lit(d)).groupBy("city", "date").agg(newest)
-        return docs.select("_kept.doc_id", "city", F.col("date").alias("folder_day"), "_kept.body")
-    try:
-        raw = (
-            spark.read.schema(BRONZE_FILE_SCHEMA)
-            .option("basePath", lake.bronze)
-            .text(f"{lake.bronze}/city=*/year={y}/month={m}/day={dd}", wholetext=True)
-        )
-    except AnalysisException as error:
-        if _is_missing_path(error):
-            return None
-        raise
-    return _file_documents(raw)
+        docs = docs.select("city", F.col("date").alias("folder_day"), "body", F.lit(y).alias("year"), F.lit(m).alias("month"), F.lit(dd).alias("day"))
+        return docs.select(city_day_id().alias("doc_id"), "city", "folder_day", "body", "year", "month")
+    return _read_bronze_files(spark, lake, f"{lake.bronze}/city=*/year={y}/month={m}/day={dd}")
+
+
+def read_bronze_month(spark: SparkSession, lake: Lake, month) -> DataFrame | None:
+    """The documents in a month's small files, compacted or not, or None when there is none."""
+    d = as_date(month)
+    return _read_bronze_files(spark, lake, f"{lake.bronze}/city=*/year={d.year:04d}/month={d.month:02d}")
 
 
 def read_bronze_all(spark: SparkSession, lake: Lake) -> DataFrame | None:
     """Every bronze document of the folder (for backfills), or None when there is none."""
+    return _read_bronze_files(spark, lake, lake.bronze)
+
+
+def _read_bronze_files(spark: SparkSession, lake: Lake, path: str) -> DataFrame | None:
     try:
-        raw = spark.read.schema(BRONZE_FILE_SCHEMA).option("basePath", lake.bronze).text(lake.bronze, wholetext=True)
+        raw = spark.read.schema(BRONZE_FILE_SCHEMA).option("basePath", lake.bronze).text(path, wholetext=True)
     except AnalysisException as error:
         if _is_missing_path(error):
             return None

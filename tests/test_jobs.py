@@ -110,11 +110,13 @@ def test_compacted_month_keeps_every_body(spark, lake):
     ]
     frame = landings_frame(spark, rows)
     land_bronze(latest_landings(frame), lake)
-    compact = compact_bronze_month(spark, kept_documents(frame), lake, "2025-06")
+    before = jobs.lk.read_bronze_day(spark, lake, "2025-06-01").collect()
+    compact = compact_bronze_month(spark, lake, "2025-06", kept_documents(frame).where("city = 'Alpha'"))
     got = {(r["city"], r["date"].isoformat()): r["body"] for r in compact.collect()}
     assert got == {("Alpha", "2025-06-01"): rows[0][6], ("Beta", "2025-06-02"): rows[1][6]}
-    docs = jobs.lk.read_bronze_day(spark, lake, "2025-06-01")
-    assert [r["body"] for r in docs.collect()] == [rows[0][6]]
+    assert {r["doc_id"] for r in compact.where("city = 'Alpha'").collect()} == {1}
+    assert [r.asDict() for r in before] == [r.asDict() for r in jobs.lk.read_bronze_day(spark, lake, "2025-06-01").collect()]
+    assert compact_bronze_month(spark, lake, "2024-01").count() == 0
 
 
 def test_duplicate_gate_counts_keys_before_dedup(spark, lake):

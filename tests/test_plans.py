@@ -54,3 +54,8 @@ def test_questions_on_written_gold_prune_partitions(spark, data_dir, scratch_dir
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,Varanpur)]" in trend
     rollup = plan_text(daily_rollup(spark.read.parquet(lake.silver)))
     assert "partial_" in rollup
+
+
+def test_gold_scans_the_landings_once(spark, data_dir):
+    plan = plan_text(gold_from_landings(tables.bronze_weather(spark, os.path.join(data_dir, "odd"))))
+    assert plan.count("ReadSchema") == 1

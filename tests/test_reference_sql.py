@@ -18,7 +18,10 @@ from stratolake.plans import fetch_reports as fr
 from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
-from stratolake.plans import jobs
+from stratolake.plans import jobs, weather_reports
+from stratolake.plans.city_names import CONFORM_CITY_NAMES_SQL
+from stratolake.plans.late_landings import CATCH_UP_LATE_LANDINGS_SQL
+from stratolake.plans.recovery import RECOVERY_REQUEST_PLAN_SQL
 from stratolake.plans.compaction import COMPACT_BRONZE_MONTH_SQL
 from stratolake.plans.lake_build import LAKE_BUILD_SQL, lake_build_sql
 from stratolake.plans.quarantine import QUARANTINE_INVALID_ROWS_SQL
@@ -151,6 +154,12 @@ WRITING_JOBS = {
     "gold_job": lambda: LAKE_BUILD_SQL + jobs.GOLD_DAY_SQL,
     "bronze_land_day": lambda: jobs.LANDING_MANIFEST_SQL,
     "quarantine_invalid_rows": lambda: LAKE_BUILD_SQL + QUARANTINE_INVALID_ROWS_SQL,
+    "catch_up_late_landings": lambda: CATCH_UP_LATE_LANDINGS_SQL,
+    "silver_history_merge_write": lambda: LAKE_BUILD_SQL + history.SILVER_WITH_HISTORY_SQL,
+    "conform_city_names": lambda: CONFORM_CITY_NAMES_SQL,
+    "recovery_request_plan": lambda: LAKE_BUILD_SQL + RECOVERY_REQUEST_PLAN_SQL,
+    "rain_events": lambda: LAKE_BUILD_SQL + weather_reports.RAIN_EVENTS_SQL,
+    "dashboard_daily_kpis": lambda: LAKE_BUILD_SQL + weather_reports.DASHBOARD_DAILY_KPIS_SQL,
     "compact_bronze_month": lambda: LAKE_BUILD_SQL + COMPACT_BRONZE_MONTH_SQL,
 }
 
