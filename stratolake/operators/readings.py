@@ -72,15 +72,15 @@ def with_rule_flags(rows: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(docs: DataFrame, measures=MEASURES) -> DataFrame:
+def candidate_rows(docs: DataFrame, measures=MEASURES, keep=("doc_id", "city", "folder_day")) -> DataFrame:
     """Document rows for the silver rules, keeping document-level facts.
 
     One row per parseable position (``pos`` set) plus one placeholder row per
     document without any position (``pos`` NULL) so that invalid documents
     still reach the per-day gates.  Adds ``date`` and the rule flags.
     """
-    parsed = parse_documents(docs, measures)
-    rows = explode_positions(parsed, measures, outer=True)
+    parsed = parse_documents(docs, measures, keep)
+    rows = explode_positions(parsed, measures, keep, outer=True)
     rows = rows.where(F.col("pos").isNull() | F.col("timestamp").isNotNull())
     rows = rows.withColumn("date", F.to_date(F.col("timestamp")))
     return with_rule_flags(rows)

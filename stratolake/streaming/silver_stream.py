@@ -3,13 +3,13 @@
 Each micro-batch (``foreachBatch``):
 
 1. keeps the latest landing per city-day of the batch (greatest
-   ``ingested_at``, then ``doc_id``);
-2. upserts it into the *kept-landings state* (Parquet partitioned by folder
-   day): the touched days' partitions are read, merged and replaced, so a
-   later or weeks-late landing replaces an earlier one and a replayed batch
-   changes nothing;
-3. rebuilds silver and gold for the touched days only, by the silver and
-   gold job rules, and records each touched day's gate status.
+   ``ingested_at``, then ``doc_id``) and parses it;
+2. appends its typed rows to the *readings log*, in a partition of the batch,
+   so a replayed batch replaces itself.  Bodies are parsed once and never
+   stored: a late landing adds its own rows and rewrites nobody else's;
+3. rebuilds silver and gold for the touched days only, from the log's rows of
+   each city's latest landing, by the silver and gold job rules, and records
+   each touched day's gate status.
 
 Silver and gold are read through the day status: a day whose current
 landings fail a gate shows no rows, even if an earlier version of it passed.
@@ -22,14 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.quality import day_report, failing_rules
-from stratolake.operators.readings import candidate_rows, explode_positions, parse_documents
+from stratolake.operators.readings import candidate_rows
 from stratolake.operators.rollup import daily_rollup
 from stratolake.functions.timeparse import folder_day
 from stratolake.schemas import GOLD_SCHEMA, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
@@ -37,13 +37,21 @@ from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import lake as lk
 from stratolake.streaming.landing_log import LANDING_SCHEMA, read_log_stream
 
-STATE_SCHEMA = T.StructType(
+READINGS_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
         T.StructField("city", T.StringType()),
-        T.StructField("body", T.StringType()),
         T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("valid_json", T.BooleanType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+        T.StructField("first_at_hour", T.BooleanType()),
+        T.StructField("repeated_hour", T.BooleanType()),
+        T.StructField("date", T.DateType()),
+        *[T.StructField(rule, T.BooleanType()) for rule in ("temperature_range", "windspeed_range", "outside_day")],
         T.StructField("folder_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -65,8 +73,8 @@ class StreamLake:
     root: str
 
     @property
-    def state(self) -> str:
-        return f"{self.root}/kept_landings"
+    def readings(self) -> str:
+        return f"{self.root}/readings"
 
     @property
     def silver(self) -> str:
@@ -85,22 +93,34 @@ class StreamLake:
         return f"{self.root}/_checkpoint"
 
 
+def current_readings(spark: SparkSession, lake: StreamLake, days: list | None = None) -> DataFrame:
+    """The log's rows of every city-day's latest landing, of some days or all."""
+    rows = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], READINGS_SCHEMA)
+    if days is not None:
+        rows = rows.where(F.col("folder_day").isin(days))
+    landing = F.struct("ingested_at", "doc_id")
+    latest = F.max(landing).over(Window.partitionBy("city", "folder_day"))
+    return rows.withColumn("latest", latest).where(F.col("latest") == landing).drop("latest")
+
+
 def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
-    """Fold one micro-batch of landings into the state, silver, gold and day status."""
+    """Fold one micro-batch of landings into the readings log, silver, gold and day status."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     incoming = latest_landings(batch.select("doc_id", "city", "year", "month", "day", "body", "ingested_at"))
     incoming = incoming.select("doc_id", "city", "body", "ingested_at", folder_day().alias("folder_day"))
-    days = sorted(r["folder_day"] for r in incoming.select("folder_day").distinct().collect())
+    days = sorted(r["folder_day"] for r in batch.select(folder_day().alias("folder_day")).distinct().collect())
     if not days:
         return
-    previous = lk.read_dataset(spark, lake.state, STATE_SCHEMA)
-    if previous is not None:
-        incoming = incoming.unionByName(previous.where(F.col("folder_day").isin(days)))
-    merged = latest_landings(incoming, keys=("city", "folder_day")).checkpoint()
-    lk.write_partitions(merged, lake.state, "folder_day")
+    keep = ("doc_id", "city", "folder_day", "ingested_at")
+    # One more row per landing, without a position: a landing without any usable hour replaces earlier ones too.
+    marks = incoming.select(*keep, F.lit(True).alias("valid_json"))
+    arrived = candidate_rows(incoming, keep=keep).unionByName(marks, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    lk.write_partitions(arrived, lake.readings, ["folder_day", "batch_id"])
 
-    staged = candidate_rows(merged.select("doc_id", "city", "folder_day", "body")).checkpoint()
+    staged = current_readings(spark, lake, days).checkpoint()
     report = [r.asDict() for r in failing_rules(day_report(staged)).collect()]
     passing = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
     if passing:
@@ -159,22 +179,16 @@ def stream_gold(spark: SparkSession, lake: StreamLake) -> DataFrame:
     return _visible(spark, lk.read_dataset(spark, lake.gold, GOLD_SCHEMA), lake, GOLD_SCHEMA)
 
 
-def latest_conditions(spark: SparkSession, lake: StreamLake, measures=MEASURES) -> DataFrame:
+def latest_conditions(spark: SparkSession, lake: StreamLake) -> DataFrame:
     """Per city, its most recent hourly reading among the currently kept landings (no gates).
 
     Ties on the hour go to the later landing (ingested_at, then doc_id),
     then to the lowest position.
     """
-    state = lk.read_dataset(spark, lake.state, STATE_SCHEMA)
-    if state is None:
-        return spark.createDataFrame([], "city string, timestamp timestamp_ntz, temperature_2m double, "
-                                         "precipitation double, windspeed_10m double")
-    keep = ("doc_id", "city", "ingested_at")
-    rows = explode_positions(parse_documents(state, measures, keep=keep), measures, keep=keep)
-    rows = rows.where(F.col("timestamp").isNotNull())
+    rows = current_readings(spark, lake).where(F.col("timestamp").isNotNull())
     order = F.struct(F.col("timestamp"), F.col("ingested_at"), F.col("doc_id"), -F.col("pos"))
-    best = rows.groupBy("city").agg(F.max_by(F.struct("timestamp", *measures), order).alias("_r"))
-    return best.select("city", *[F.col(f"_r.{c}").alias(c) for c in ("timestamp", *measures)])
+    best = rows.groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), order).alias("_r"))
+    return best.select("city", *[F.col(f"_r.{c}").alias(c) for c in ("timestamp", *MEASURES)])
 
 
 # DuckDB SQL for the final state of the streams, appended to

@@ -57,3 +57,22 @@ def test_alerts_name_every_broken_rule(spark):
     ]
     alerts = {r.doc_id: list(r.reasons) for r in landing_alerts(landings_frame(spark, rows)).collect()}
     assert alerts == {1: ["invalid_json"], 2: ["temperature_range"], 3: ["outside_day"]}
+
+
+def test_late_landing_leaves_the_stored_readings_of_its_day_alone(spark, scratch_dir):
+    def stored():
+        return {os.path.join(d, f) for d, _, fs in os.walk(lake.readings) for f in fs if f.endswith(".parquet")}
+
+    log = os.path.join(scratch_dir, "log")
+    lake = StreamLake(os.path.join(scratch_dir, "stream"))
+    first = [landing(i, city, "2025-01-01", body("2025-01-01", [float(i)]), ingested_at=dt.datetime(2025, 1, 2)) for i, city in enumerate("AB")]
+    append_to_log(landings_frame(spark, first), log, "ingested_at")
+    start_silver_stream(spark, log, lake).awaitTermination()
+    before = stored()
+    # Its only time is made-up junk, so the city is left without readings.
+    late = landing(9, "A", "2025-01-01", '{"hourly": {"time": ["junk"], "temperature_2m": [3]}}', ingested_at=dt.datetime(2025, 2, 2))
+    append_to_log(landings_frame(spark, [late]), log, "ingested_at")
+    start_silver_stream(spark, log, lake).awaitTermination()
+    assert before < stored()
+    assert [r.city for r in stream_silver(spark, lake).collect()] == ["B"]
+    assert [r.city for r in latest_conditions(spark, lake).collect()] == ["B"]
