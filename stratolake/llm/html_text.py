@@ -28,7 +28,8 @@ from stratolake.sources import tables
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    # A quote counts only right after an equals sign; one that is never closed takes the rest of the page.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?|[^>=])*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -65,7 +66,21 @@ LABELLED_BLOCKS = (
     (3, 0.0, 40, 0.0, 5, 1.0, 0, 1, 1),
     (1, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1),
     (60, 0.0, 20, 0.0, 0, 0.0, 0, 0, 1),
+    (5, 1.0, 0, 0.0, 45, 0.0, 0, 1, 1),
+    (8, 1.0, 12, 0.0, 60, 0.1, 0, 1, 1),
+    (3, 1.0, 40, 0.0, 25, 0.0, 0, 1, 1),
     (4, 1.0, 30, 0.0, 5, 1.0, 0, 1, 0),
+    (3, 1.0, 4, 1.0, 6, 1.0, 0, 1, 0),
+    (6, 1.0, 5, 1.0, 0, 0.0, 0, 1, 0),
+    (6, 1.0, 4, 1.0, 23, 0.0, 0, 1, 1),
+    (3, 1.0, 18, 0.0, 3, 1.0, 0, 1, 0),
+    (4, 1.0, 25, 0.0, 0, 0.0, 0, 1, 0),
+    (5, 1.0, 3, 1.0, 0, 0.0, 0, 0, 0),
+    (5, 1.0, 0, 0.0, 0, 0.0, 0, 0, 0),
+    (4, 1.0, 0, 0.0, 6, 1.0, 0, 0, 0),
+    (9, 1.0, 20, 0.0, 30, 0.0, 0, 0, 0),
+    (6, 1.0, 30, 0.0, 5, 1.0, 0, 0, 0),
+    (7, 1.0, 2, 0.0, 50, 0.0, 0, 0, 0),
     (7, 0.9, 70, 0.0, 9, 1.0, 0, 1, 0),
     (55, 0.0, 40, 0.0, 38, 0.0, 0, 0, 1),
     (30, 0.1, 12, 0.0, 44, 0.0, 0, 0, 1),

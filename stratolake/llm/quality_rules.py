@@ -1,13 +1,15 @@
 """Quality rules whose thresholds are proven to reject few good texts.
 
 Every text gets a few measures.  A rule rejects texts whose measure exceeds a
-cutoff.  Cutoffs are chosen on texts labelled good or bad, for each stratum
-(language) by itself: a cutoff is safe if the exact binomial bound shows that
-it rejects at most ``MAX_FALSE_REJECTION`` of the stratum's good texts.  All
-tested cutoffs share the error probability ``ERROR`` (Bonferroni), so all
-guarantees hold together.  Of the safe cutoffs the one that separates bad from
-good texts best is used; where a stratum has no safe and useful one, as with
-too few labels, the rule rejects nothing there.
+cutoff.  Cutoffs come from texts labelled good or bad, for each stratum
+(language) by itself.  One half of the labels proposes sets of cutoffs, from
+strict to lenient.  The other half, which had no say in them, tests each set as
+a whole: it is safe if the exact binomial bound shows that all its rules
+together reject at most ``MAX_FALSE_REJECTION`` of the stratum's good texts.
+All tested sets share the error probability ``ERROR`` (Bonferroni), so all
+guarantees hold together.  Of a stratum's safe sets the one that separates bad
+from good texts best is used; where there is none, as with too few labels,
+nothing is rejected.
 
 Everything runs as DataFrame operations; texts are read once.
 
@@ -31,6 +33,8 @@ REPEAT_WORDS = 8
 MAX_FALSE_REJECTION = 0.03
 ERROR = 0.05
 LEAST_CATCH = 0.05
+# Good texts that each rule of a proposed set may reject, as a share of the proposing half.
+ALLOWANCES = [0.01, 0.005, 0.002, 0.0]
 QUANTILES = [0.5, 0.6, 0.7, 0.75, 0.8, 0.84, 0.88, 0.9, 0.92, 0.94, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995]
 MEASURES = {
     "word_length": ("word_chars", "n_words"),
@@ -106,11 +110,8 @@ def chance_of_at_most(k: Column, n: Column, rate: float) -> Column:
     return F.when(k > n * rate, F.lit(1.0)).otherwise(at_k * F.aggregate(steps, one, add, lambda seen: seen["total"]))
 
 
-def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
-    """The best safe cutoff per stratum and measure: stratum, measure, cutoff.
-
-    ``labelled`` has stratum, good (BOOLEAN) and one column per measure.
-    """
+def proposed_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
+    """Sets of cutoffs, one per stratum and allowance: of, allowance, rules ARRAY<STRUCT<measure, cutoff>>."""
     each = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures))
     values = labelled.select("stratum", "good", each.alias("each")).select("stratum", "good", F.inline("each"))
     tried = values.groupBy(F.col("stratum").alias("of"), F.col("measure").alias("by")).agg(
@@ -125,24 +126,41 @@ def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
     # A text above k cutoffs is rejected by the first k: add up from the highest count down.
     group = Window.partitionBy("stratum", "measure")
     down = group.orderBy(F.desc("above"))
-    rejected = counts.select(
-        "stratum",
-        "measure",
-        F.get("cutoffs", F.col("above") - 1).alias("cutoff"),
-        *(F.sum(c).over(down).alias(f"{c}_rejected") for c in ("good", "bad")),
-        *(F.sum(c).over(group).alias(f"{c}_all") for c in ("good", "bad")),
-    ).where(F.col("cutoff").isNotNull())
-    tests = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
-    proven = rejected.withColumn("tests", tests).where(
-        chance_of_at_most(F.col("good_rejected"), F.col("good_all"), MAX_FALSE_REJECTION) <= ERROR / F.col("tests")
-    )
-    catch = F.try_divide("bad_rejected", "bad_all")
-    gain = catch - F.try_divide("good_rejected", "good_all")
+    shares = [F.try_divide(F.sum(c).over(down), F.sum(c).over(group)).alias(c) for c in ("good", "bad")]
+    rejected = counts.select("stratum", "measure", F.get("cutoffs", F.col("above") - 1).alias("cutoff"), *shares).where(F.col("cutoff").isNotNull())
+    gain = F.col("bad") - F.coalesce("good", F.lit(0.0))
     return (
-        proven.where((catch >= LEAST_CATCH) & (gain > 0))
-        .groupBy("stratum", "measure")
+        rejected.withColumn("allowance", F.explode(F.array(*map(F.lit, ALLOWANCES))))
+        .where((F.col("bad") >= LEAST_CATCH) & (gain > 0) & (F.coalesce("good", F.lit(0.0)) <= F.col("allowance")))
+        .groupBy(F.col("stratum").alias("of"), "allowance", "measure")
         .agg(F.max_by("cutoff", F.struct(gain, F.col("cutoff"))).alias("cutoff"))
+        .groupBy("of", "allowance")
+        .agg(F.array_sort(F.collect_list(F.struct("measure", "cutoff"))).alias("rules"))
+    )
+
+
+def safe_cutoffs(labelled: DataFrame, measures: list[str]) -> DataFrame:
+    """The best safe set of cutoffs of every stratum that has one: stratum, measure, cutoff.
+
+    ``labelled`` has stratum, good (BOOLEAN), proposes (BOOLEAN, the half) and
+    one column per measure.
+    """
+    sets = proposed_cutoffs(labelled.where("proposes"), measures)
+    value = F.create_map(*(x for m in measures for x in (F.lit(m), F.col(m))))
+    tested = labelled.where("NOT proposes").join(sets, F.col("stratum").eqNullSafe(F.col("of"))).withColumn(
+        "rejected", F.exists("rules", lambda rule: F.coalesce(F.try_element_at(value, rule["measure"]) > rule["cutoff"], F.lit(False)))
+    )
+    counts = tested.groupBy("stratum", "allowance", "rules").agg(
+        F.count_if("good").alias("good"), F.count_if(F.col("good") & F.col("rejected")).alias("good_rejected"),
+        F.count_if(~F.col("good")).alias("bad"), F.count_if(~F.col("good") & F.col("rejected")).alias("bad_rejected"),
+    )
+    # One row per stratum and allowance.
+    proven = counts.withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).where(
+        chance_of_at_most(F.col("good_rejected"), F.col("good"), MAX_FALSE_REJECTION) <= ERROR / F.col("tests")
     )
+    gain = F.coalesce(F.try_divide("bad_rejected", "bad"), F.lit(0.0)) - F.try_divide("good_rejected", "good")
+    best = proven.groupBy("stratum").agg(F.max_by("rules", F.struct(gain, -F.col("allowance"))).alias("rules"))
+    return best.select("stratum", F.inline("rules"))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, measures: list[str]) -> Column:
@@ -171,7 +189,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
         {name: F.try_divide(part, whole) for name, (part, whole) in MEASURES.items()}
     )
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
-    taught = measured.where(~F.col("base_failed")).join(known, "doc_id")
+    taught = measured.where(~F.col("base_failed")).join(known, "doc_id").withColumn("proposes", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
     passes = apply_cutoffs(measured, safe_cutoffs(taught, list(MEASURES)), list(MEASURES))
     return measured.withColumn("kept", ~F.col("base_failed") & passes)
 

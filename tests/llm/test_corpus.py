@@ -230,6 +230,35 @@ def test_page_text_has_no_furniture(spark):
     assert {r.page_id: r.text for r in html_text.extract(rows).collect()} == {1: "A & B\nFirst part\nLast", 2: "", 3: "", 4: ""}
 
 
+# Made-up pages; lines that start with + are the text that a reader would mark.
+MARKED_PAGES = [
+    """<body><div class=zq7><a href=/1>Cheap flights</a> <a href=/2>Cheap hotels</a></div>
+    <article><h2><a href="/story">+The river came back this spring</a></h2>
+    <p title=it's>+Nobody had expected the water to return so soon, and the old mill stood in it up to the second window by noon.</p>
+    <p data-x="a>b" title='"'>+The miller said that he would wait, as his father had waited, until the cellar was dry again.</p>
+    <ul class=qx><li><a href=/3>Ten more rivers</a></li><li><a href=/4>All our stories</a></li></ul></article>
+    <div class=kk2><a href=/5>Buy boots</a> <a href=/6>Buy more boots</a></div>""",
+    """<main><h1>+On bread</h1><p>+Bread needs time more than it needs flour, and most of that time it needs to be left alone.</p></main>
+    <footer>About us</footer><p title="never closed>gone""",
+]
+
+
+def test_marked_pages_give_the_marked_text():
+    for page in MARKED_PAGES:
+        marked = re.findall(r"\+([^<]+)", page)
+        assert html_text.main_text(page.replace("+", "")) == "\n".join(marked)
+
+
+def test_all_rules_together_spare_good_texts(spark):
+    # Made-up measures: each of four rules alone could reject 2.5 per cent of the good texts, and others for each rule.
+    rows = [(i, "en", i % 4 > 0, i % 2 == 0, *[float(i % 4 == 0 or i // 8 % 40 == k) for k in range(4)]) for i in range(24_000)]
+    names = ["a", "b", "c", "d"]
+    labelled = spark.createDataFrame(rows, "doc_id INT, stratum STRING, good BOOLEAN, half BOOLEAN, " + ", ".join(f"{n} DOUBLE" for n in names))
+    labelled = labelled.withColumn("proposes", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    passes = quality_rules.apply_cutoffs(labelled, quality_rules.safe_cutoffs(labelled, names), names)
+    assert labelled.where(F.col("good") & ~passes).count() <= 0.03 * 18_000
+
+
 def test_archive_gives_back_every_payload(spark, scratch_dir):
     pages = {1: "same", 2: "same", 3: None, 4: "", 5: "é" * 300_000, 6: "\r\n\r\nWARC/1.1"}
     rows = spark.createDataFrame([(i, None if i == 1 else "http://x/\n", h) for i, h in pages.items()], "page_id BIGINT, url STRING, html STRING")
