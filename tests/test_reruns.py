@@ -50,7 +50,7 @@ def test_rerun_builds_new_days_and_newer_landings_of_finished_months(spark, lake
 def test_landing_after_compaction_wins(spark, lake):
     first = landings_frame(spark, [landing(1, "Alpha", "2025-06-01", body("2025-06-01", 1.0)), landing(2, "Beta", "2025-06-01", body("2025-06-01", 5.0))])
     jobs.bronze_land_day(first, lake, "2025-06-01").count()
-    compact_bronze_month(spark, kept_documents(first), lake, "2025-06")
+    compact_bronze_month(spark, lake, "2025-06", kept_documents(first.where("city = 'Beta'")))
     later = landings_frame(spark, [landing(3, "Alpha", "2025-06-01", body("2025-06-01", 9.0))])
     jobs.bronze_land_day(later, lake, "2025-06-01").count()
     rebuilt = {r.city: r.avg_temperature for r in jobs.replay_day(spark, lake, "2025-06-01").collect()}
