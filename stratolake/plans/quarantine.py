@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratolake.operators.readings import candidate_rows
-from stratolake.schemas import MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
+from stratolake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from stratolake.settings import ensure_checkpoint_dir
 from stratolake.sources import lake as lk
 
