@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratolake.operators.rollup import daily_rollup
-from stratolake.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
+from stratolake.operators.rollup import daily_rollup, exact_avg
+from stratolake.schemas import GOLD_COLUMNS, MEASURES, REQUESTED_VARIABLES, SILVER_COLUMNS, SILVER_SCHEMA
 from stratolake.settings import staged
 from stratolake.sources.lake import Lake, read_dataset, write_partitions
 
 # Silver files of a merge also say where each row comes from; files of the silver job leave it out.
 ORIGIN_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("origin", T.StringType())])
 
+# Requested measures that the hourly archive lacks; a second archive table holds them, one row per reading.
+ADDED_MEASURES = tuple(v for v in REQUESTED_VARIABLES if v not in MEASURES)
+
+ALL_MEASURES_SCHEMA = T.StructType([
+    *SILVER_SCHEMA.fields,
+    *[T.StructField(m, T.DoubleType()) for m in ADDED_MEASURES],
+    T.StructField("origin", T.StringType()),
+])
+
 
 def legacy_order() -> list:
     """Preference among archive rows of one hour: latest load, then source and values descending."""
@@ -79,6 +88,51 @@ def merge_history_into_silver(spark: SparkSession, lake: Lake, legacy: DataFrame
     write_merged_history(staged(merge_legacy_archive(bronze, legacy), "merged-history"), lake)
 
 
+def _added_measures_kept(measures: DataFrame) -> DataFrame:
+    """The archive's added measures side by side, one row per (city, hour).
+
+    Of several readings the latest load wins even if it is NULL, then the
+    greatest value.  Each is one aggregate, so repeated rows of a hot city
+    shrink before the shuffle.
+    """
+    latest = [F.max(F.when(F.col("variable") == m, F.struct("loaded_at", "value")))["value"].alias(m) for m in ADDED_MEASURES]
+    return measures.where(F.col("variable").isin(*ADDED_MEASURES)).groupBy("city", "timestamp").agg(*latest)
+
+
+def all_measures_history(silver: DataFrame, legacy: DataFrame, measures: DataFrame) -> DataFrame:
+    """Hourly history of all six requested measures: bronze city-days win, both archive tables fill the rest.
+
+    ``silver`` carries all six measures.  An hour that only one archive table
+    has keeps NULL for the measures of the other.
+    """
+    usual = legacy_kept(legacy).select("city", "timestamp", *MEASURES)
+    both = usual.unionByName(_added_measures_kept(measures), allowMissingColumns=True)
+    # Each table has one row per hour by now, so the maximum is the one value there is.
+    hours = both.groupBy("city", "timestamp").agg(*[F.max(m).alias(m) for m in (*MEASURES, *ADDED_MEASURES)])
+    archive = hours.withColumn("date", F.to_date("timestamp")).join(silver.select("city", "date").distinct(), ["city", "date"], "left_anti")
+    merged = silver.withColumn("origin", F.lit("bronze")).unionByName(archive.withColumn("origin", F.lit("legacy")))
+    return merged.select(*ALL_MEASURES_SCHEMA.names)
+
+
+def archive_overlap_check(silver: DataFrame, legacy: DataFrame) -> DataFrame:
+    """How far archive and bronze readings disagree, per city and measure, over the hours that both have.
+
+    An hour counts for a measure when both values are finite numbers.
+    """
+    old = legacy_kept(legacy).select("city", "timestamp", *[F.col(m).alias(f"archive_{m}") for m in MEASURES])
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("bronze"), F.col(f"archive_{m}").alias("archive")) for m in MEASURES]
+    met = silver.join(old, ["city", "timestamp"]).select("city", F.inline(F.array(*pairs)))
+    finite = (F.abs("bronze") < float("inf")) & (F.abs("archive") < float("inf"))
+    difference = F.abs(F.col("bronze") - F.col("archive"))
+    return met.where(finite).groupBy("city", "measure").agg(
+        F.count(F.lit(1)).alias("common_hours"),
+        exact_avg(F.col("bronze")).alias("bronze_mean"),
+        exact_avg(F.col("archive")).alias("archive_mean"),
+        exact_avg(difference).alias("mean_absolute_difference"),
+        F.max(difference).alias("max_absolute_difference"),
+    )
+
+
 def legacy_conflict_report(legacy: DataFrame) -> DataFrame:
     """Archive city-hours holding two or more distinct rows, with the temperature the merge keeps."""
     columns = legacy.columns
@@ -163,3 +217,35 @@ WITH kept AS (
 SELECT g.city, g.timestamp, g.rows, g.distinct_rows, k.temperature_2m AS kept_temperature
 FROM grouped g JOIN kept k USING (city, timestamp)
 """
+
+# Appended to the lake build over all requested measures.
+ALL_MEASURES_HISTORY_SQL = LEGACY_KEPT_SQL + """
+, added AS (
+  SELECT city, timestamp, max(value) FILTER (variable = 'apparent_temperature') AS apparent_temperature,
+         max(value) FILTER (variable = 'relativehumidity_2m') AS relativehumidity_2m,
+         max(value) FILTER (variable = 'surface_pressure') AS surface_pressure
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, timestamp, variable ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+    FROM legacy_measures WHERE variable IN ('apparent_temperature', 'relativehumidity_2m', 'surface_pressure')
+  ) WHERE rn = 1 GROUP BY city, timestamp
+), archive AS (
+  SELECT city, timestamp, k.temperature_2m, k.precipitation, k.windspeed_10m, CAST(timestamp AS DATE) AS date,
+         a.apparent_temperature, a.relativehumidity_2m, a.surface_pressure
+  FROM legacy_kept k FULL JOIN added a USING (city, timestamp)
+)
+SELECT city, timestamp, temperature_2m, precipitation, windspeed_10m, date,
+       apparent_temperature, relativehumidity_2m, surface_pressure, 'bronze' AS origin FROM silver
+UNION ALL
+SELECT *, 'legacy' FROM archive r WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.city = r.city AND s.date = r.date)
+"""
+
+ARCHIVE_OVERLAP_CHECK_SQL = LEGACY_KEPT_SQL + """
+, met AS (
+""" + " UNION ALL ".join(
+    f"SELECT s.city, '{m}' AS measure, s.{m} AS b, k.{m} AS a FROM silver s JOIN legacy_kept k USING (city, timestamp)" for m in MEASURES
+) + """
+)
+SELECT city, measure, count(*) AS common_hours, avg(b) AS bronze_mean, avg(a) AS archive_mean,
+       avg(abs(b - a)) AS mean_absolute_difference, max(abs(b - a)) AS max_absolute_difference
+FROM met WHERE isfinite(a) AND isfinite(b) GROUP BY city, measure
+"""

@@ -25,6 +25,7 @@ from stratolake.plans import jobs, models
 from stratolake.plans.city_names import renamed_spellings, with_configured_names
 from stratolake.plans.compaction import compact_bronze_month as _compact_bronze_month
 from stratolake.plans.lake_build import kept_documents
+from stratolake.plans import gold_versions, lost_days, neighbour_fill
 from stratolake.plans.late_landings import catch_up
 from stratolake.plans.quarantine import quarantine_invalid_rows as _quarantine_invalid_rows
 from stratolake.plans import recovery, weather_reports
@@ -33,7 +34,7 @@ from stratolake.settings import ensure_checkpoint_dir, fresh_lake, staged
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
 from stratolake.sources.fetch import fetch_responses, replay_transport
-from stratolake.sources.lake import Lake, land_bronze, read_dataset, read_gold, read_silver
+from stratolake.sources.lake import Lake, land_bronze, read_dataset, read_gold, read_silver, write_partitions
 from stratolake.streaming.alerts import error_rates, start_alert_stream, start_error_rate_stream
 from stratolake.streaming.landing_log import append_to_log
 from stratolake.streaming.silver_stream import (
@@ -230,6 +231,14 @@ def recovery_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.recovery_request_plan(tables.locations(spark, tables_dir), _landings(spark, tables_dir))
 
 
+def lost_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lost_days.lost_city_days(tables.fetch_requests(spark, tables_dir), _landings(spark, tables_dir))
+
+
+def gold_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold_versions.gold_version_history(_landings(spark, tables_dir))
+
+
 def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of every landed day that passes its gates, derived from ``bronze_weather``."""
     return silver_from_landings(_landings(spark, tables_dir)).silver
@@ -312,6 +321,25 @@ def nearby_city_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ga.nearby_city_correlation(gold_table(spark, tables_dir), tables.locations(spark, tables_dir))
 
 
+def fill_missing_days_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    gold = staged(gold_table(spark, tables_dir), "gold")
+    return neighbour_fill.fill_missing_days_from_neighbours(gold, tables.locations(spark, tables_dir))
+
+
+def archive_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.archive_overlap_check(silver_table(spark, tables_dir), tables.legacy_hourly(spark, tables_dir))
+
+
+def all_measures_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of all six measures into a new lake, by date, and read it back."""
+    silver = staged(silver_from_landings(_landings(spark, tables_dir), REQUESTED_VARIABLES).silver, "all-measures")
+    merged = history.all_measures_history(silver, tables.legacy_hourly(spark, tables_dir), tables.legacy_measures(spark, tables_dir))
+    path = _new_lake(spark, "all_measures").all_measures_history
+    write_partitions(merged, path, "date", sort_within=("city", "timestamp"))
+    written = read_dataset(spark, path, history.ALL_MEASURES_SCHEMA)
+    return written if written is not None else spark.createDataFrame([], history.ALL_MEASURES_SCHEMA)
+
+
 def merge_legacy_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the archive into silver, write it into a new lake's silver folder and read it back."""
     lake = _new_lake(spark, "merge_legacy")

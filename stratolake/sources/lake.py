@@ -75,6 +75,10 @@ class Lake:
     def silver_all_measures(self) -> str:
         return f"{self.root}/silver/weather_all_measures"
 
+    @property
+    def all_measures_history(self) -> str:
+        return f"{self.root}/silver/all_measures_history"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/silver/quarantine"

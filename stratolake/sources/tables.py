@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("locations", "bronze_weather", "fetch_requests", "legacy_hourly", "dag_runs")
+TABLES = ("locations", "bronze_weather", "fetch_requests", "legacy_hourly", "legacy_measures", "dag_runs")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,5 +32,9 @@ def legacy_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "legacy_hourly")
 
 
+def legacy_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "legacy_measures")
+
+
 def dag_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dag_runs")

@@ -20,6 +20,8 @@ from stratolake.plans import gold_queries as gq
 from stratolake.plans import history
 from stratolake.plans import jobs, weather_reports
 from stratolake.plans.city_names import CONFORM_CITY_NAMES_SQL
+from stratolake.plans.lost_days import LOST_CITY_DAYS_SQL
+from stratolake.plans.neighbour_fill import FILL_MISSING_DAYS_FROM_NEIGHBOURS_SQL
 from stratolake.plans.late_landings import CATCH_UP_LATE_LANDINGS_SQL
 from stratolake.plans.recovery import RECOVERY_REQUEST_PLAN_SQL
 from stratolake.plans.compaction import COMPACT_BRONZE_MONTH_SQL
@@ -27,7 +29,7 @@ from stratolake.plans.lake_build import LAKE_BUILD_SQL, lake_build_sql
 from stratolake.plans.quarantine import QUARANTINE_INVALID_ROWS_SQL
 from stratolake.schemas import REQUESTED_VARIABLES
 
-TABLES = ("locations", "bronze_weather", "fetch_requests", "legacy_hourly", "dag_runs")
+TABLES = ("locations", "bronze_weather", "fetch_requests", "legacy_hourly", "legacy_measures", "dag_runs")
 
 GOLD_QUESTIONS = [
     "gold_all", "day_snapshot", "hottest_city", "coldest_city", "cities_by_temperature", "cities_by_windspeed",
@@ -160,6 +162,10 @@ WRITING_JOBS = {
     "recovery_request_plan": lambda: LAKE_BUILD_SQL + RECOVERY_REQUEST_PLAN_SQL,
     "rain_events": lambda: LAKE_BUILD_SQL + weather_reports.RAIN_EVENTS_SQL,
     "dashboard_daily_kpis": lambda: LAKE_BUILD_SQL + weather_reports.DASHBOARD_DAILY_KPIS_SQL,
+    "all_measures_history": lambda: lake_build_sql(REQUESTED_VARIABLES) + history.ALL_MEASURES_HISTORY_SQL,
+    "archive_overlap_check": lambda: LAKE_BUILD_SQL + history.ARCHIVE_OVERLAP_CHECK_SQL,
+    "lost_city_days": lambda: LAKE_BUILD_SQL + LOST_CITY_DAYS_SQL,
+    "fill_missing_days_from_neighbours": lambda: LAKE_BUILD_SQL + FILL_MISSING_DAYS_FROM_NEIGHBOURS_SQL,
     "compact_bronze_month": lambda: LAKE_BUILD_SQL + COMPACT_BRONZE_MONTH_SQL,
 }
 
