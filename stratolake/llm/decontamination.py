@@ -1,13 +1,15 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
-A benchmark item is cut into windows of consecutive words.  Every window is
-looked up by its rarest term, so common words never need a posting.  A posting
-holds the term's document and position together with the terms around it; the
-lists of the window's other terms are thereby intersected at their adjusted
-offsets without another shuffle.
+A benchmark item is cut into windows of consecutive words.  The index holds the
+postings (term, document, position) of each window's two rarest terms, so common
+words need none.  The two lists of a window are intersected where their
+positions, less the terms' offsets in the window, lie close together; the few
+places left are then read in the text itself.  A place matches exactly if the
+window's words stand there in order, and nearly if all of them stand within a
+window's length of its rarest term.
 
-Everything runs as DataFrame operations.  Benchmark terms travel inside the
-plan, ``TERMS_PER_PASS`` at a time; a larger benchmark takes more passes.
+Everything runs as DataFrame operations, and benchmark terms stay in tables, so
+a larger benchmark takes no more scans of the texts.
 
 Defined results: null, empty and wordless texts have no words and no hits; an
 item without words matches nothing; items with equal windows all count;
@@ -16,8 +18,6 @@ repeated item rows count once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,6 @@ from stratolake.settings import staged
 from stratolake.sources import tables
 
 WINDOW_WORDS = 13
-TERMS_PER_PASS = 50_000
 
 
 def _terms(text: Column) -> Column:
@@ -41,62 +40,52 @@ def item_windows(items: DataFrame, size: int) -> DataFrame:
     return windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids")).withColumn("window_id", F.xxhash64("terms"))
 
 
-def _passes(terms: list[str]) -> list[list[str]]:
-    return [terms[i : i + TERMS_PER_PASS] for i in range(0, len(terms), TERMS_PER_PASS)] or [[]]
+def rarest_terms(windows: DataFrame, words: DataFrame) -> DataFrame:
+    """The windows whose terms all occur in the training texts, with their two rarest terms.
 
+    Adds ``rare``: one or two structs (count, term, offset), the rarest first.
+    """
+    vocabulary = windows.select(F.explode("terms").alias("term")).distinct()
+    counts = words.select(F.explode("words").alias("term")).groupBy("term").count().join(vocabulary, "term")
+    placed = windows.select("window_id", F.posexplode("terms").alias("offset", "term")).join(counts, "term", "left")
+    known = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")
+    ranked = placed.groupBy("window_id").agg(F.slice(F.array_sort(F.collect_list(known)), 1, 2).alias("rare"))
+    return windows.join(ranked, "window_id").where(F.col("rare")[0]["count"] > 0)
 
-def _term_counts(words: DataFrame, terms: list[str]) -> DataFrame:
-    """How often each of the terms occurs in all training texts."""
-    counts = [
-        words.select(F.explode(F.filter("words", lambda w: w.isin(some))).alias("term")).groupBy("term").count() for some in _passes(terms)
-    ]
-    return reduce(DataFrame.unionByName, counts)
 
+def postings(words: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every place (term, doc_id, position) of the windows' rare terms."""
+    terms = windows.select(F.inline("rare")).select("term").distinct()
+    return words.select("doc_id", F.posexplode("words").alias("position", "term")).join(terms, "term")
 
-def postings(words: DataFrame, terms: list[str], reach: int) -> DataFrame:
-    """Per document its word count and the postings of ``terms``: (term, position, around, lead).
 
-    ``around`` holds the terms up to ``reach`` places away, ``lead`` how many of them come before.
-    """
-    found = []
-    for some in _passes(terms):
-        places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(some), i)), lambda i: i.isNotNull())
-        found.append(places)
-    places = F.concat(*found) if len(found) > 1 else found[0]
-    located = words.select("doc_id", "words", F.size("words").cast("long").alias("n_words"), places.alias("places"))
-
-    def posting(i: Column) -> Column:
-        lead = F.least(i, F.lit(reach))
-        return F.struct(
-            F.get("words", i).alias("term"),
-            i.alias("position"),
-            F.slice("words", i - lead + 1, lead + reach + 1).alias("around"),
-            lead.alias("lead"),
-        )
-
-    return located.select("doc_id", "n_words", F.transform("places", posting).alias("postings"))
-
-
-def phrase_matches(index: DataFrame, windows: DataFrame, near: bool = False) -> DataFrame:
-    """Where windows occur: doc_id, start, length, item_ids and exact.
-
-    ``windows`` has terms, item_ids, and the rarest term with its offset.
-    With ``near``, places where all terms of a window stand close together in
-    any order are returned too, with ``exact`` false.
+def intersect(index: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
+    """Places (doc_id, window_id, position, offset) of a window's rarest term with its second rarest less than ``reach`` away.
+
+    Positions are joined by ranges of ``reach`` words, so each place meets only those around it.
     """
-    entries = index.select("doc_id", F.explode("postings").alias("p")).select("doc_id", "p.*")
-    met = entries.join(windows, entries.term == windows.rarest)
-    length = F.size("terms")
-    first = F.col("lead") - F.col("offset")
-    # Filled up to a valid slice where the window would begin before the text.
-    exact = (first >= 0) & (F.slice("around", F.greatest(first, F.lit(0)) + 1, length) == F.col("terms"))
-    if near:
-        met = met.where(exact | (F.size(F.array_except("terms", "around")) == 0))
-    else:
-        met = met.where(exact)
-    return met.select(
-        "doc_id", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start"), length.alias("length"), "item_ids", exact.alias("exact")
-    )
+
+    def places(rank: int) -> DataFrame:
+        # A window of one word has one rare term, which then meets itself.
+        rare = F.coalesce(F.get("rare", F.lit(rank)), F.get("rare", F.lit(0)))
+        return index.join(windows.select("window_id", rare["term"].alias("term"), rare["offset"].alias("offset")), "term")
+
+    part = F.floor(F.col("position") / reach)
+    first = places(0).select("doc_id", "window_id", "position", "offset", part.alias("part"))
+    around = F.explode(F.array(part - 1, part, part + 1)).alias("part")
+    second = places(1).select("doc_id", "window_id", F.col("position").alias("other"), around)
+    met = first.join(second, ["doc_id", "window_id", "part"]).where(F.abs(F.col("position") - F.col("other")) < reach)
+    return met.select("doc_id", "window_id", "position", "offset").distinct()
+
+
+def _read_place(words: Column, place: Column, reach: int) -> Column:
+    """What stands at a place: start, length, item_ids, exact, and near (never both)."""
+    start, length = place["position"] - place["offset"], F.size(place["terms"])
+    exact = (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, length) == place["terms"])
+    before = F.least(place["position"], F.lit(reach - 1))
+    around = F.slice(words, place["position"] - before + 1, before + reach)
+    near = ~exact & (F.size(F.array_except(place["terms"], around)) == 0)
+    return F.struct(start.alias("start"), length.alias("length"), place["item_ids"].alias("item_ids"), exact.alias("exact"), near.alias("near"))
 
 
 def _covered(spans: Column) -> Column:
@@ -111,43 +100,44 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), none, add, lambda seen: seen["covered"])
 
 
+def _items(places: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda p: p["item_ids"]))).cast("array<string>"))
+
+
 def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Per document the words inside benchmark windows and the items they come from.
 
-    Returns doc_id, n_words, n_hit, item_ids (sorted as text) and
-    contaminated: whether at least a twentieth of the words are hit.
+    Returns doc_id, n_words, n_hit, item_ids (sorted as text), near_item_ids
+    (further items of which a window's words all stand close together, but not
+    in order) and contaminated: whether at least a twentieth of the words are
+    hit.  Near matches don't count as hits.
     """
     words = documents.select("doc_id", _terms(F.col("text")).alias("words"))
-    windows = staged(item_windows(items, size), "windows")
-    vocabulary = [r.term for r in windows.select(F.explode("terms").alias("term")).distinct().orderBy("term").collect()]
-    counts = staged(_term_counts(words, vocabulary), "term-counts")
-    placed = windows.select("window_id", F.posexplode("terms").alias("offset", "term")).join(counts, "term", "left")
-    rarest = placed.groupBy("window_id").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")).alias("least"))
-    lookups = staged(
-        windows.join(rarest.where(F.col("least.count") > 0), "window_id").select(
-            "terms", "item_ids", F.col("least.term").alias("rarest"), F.col("least.offset").alias("offset")
-        ),
-        "lookups",
-    )
-    terms = [r.rarest for r in lookups.select("rarest").distinct().orderBy("rarest").collect()]
-    index = staged(postings(words, terms, size - 1), "postings")
-    matches = phrase_matches(index.where(F.size("postings") > 0), lookups)
-    hits = matches.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "length")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("items")
+    windows = staged(rarest_terms(staged(item_windows(items, size), "windows"), words), "rare-terms")
+    index = staged(postings(words, windows), "postings")
+    places = intersect(index, windows, size).join(windows.select("window_id", "terms", "item_ids"), "window_id")
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "offset", "terms", "item_ids")).alias("places"))
+    read = words.join(by_document, "doc_id", "left").select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        F.coalesce(F.transform("places", lambda p: _read_place(F.col("words"), p, size)), F.array()).alias("found"),
     )
-    hits = hits.select(
-        "doc_id", _covered(F.col("spans")).cast("long").alias("n_hit"), F.array_sort(F.col("items").cast("array<string>")).alias("item_ids")
+    exact = F.filter("found", lambda p: p["exact"])
+    spans = F.array_distinct(F.transform(exact, lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length"))))
+    judged = read.select(
+        "doc_id",
+        "n_words",
+        _covered(spans).cast("long").alias("n_hit"),
+        _items(exact).alias("item_ids"),
+        _items(F.filter("found", lambda p: p["near"])).alias("near"),
     )
-    return (
-        index.select("doc_id", "n_words")
-        .join(hits, "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        )
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "item_ids",
+        F.array_except("near", "item_ids").alias("near_item_ids"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
 
 
@@ -161,4 +151,5 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )

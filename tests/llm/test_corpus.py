@@ -126,10 +126,32 @@ def test_phrases_and_near_phrases_are_found(spark, documents, texts, nothing):
     assert found[1] == found[2] == found[3] == (terms, ["1"], True)
     assert found[8] == (1, ["2"], True) and found[5] == found[10] == (0, [], False)
     assert decontamination.contamination(nothing, items).count() == 0
-    words = spark.createDataFrame([(1, "b a c".split()), (2, "a b c".split())], "doc_id BIGINT, words ARRAY<STRING>")
-    window = spark.createDataFrame([(["a", "b"], [7], "a", 0)], "terms ARRAY<STRING>, item_ids ARRAY<BIGINT>, rarest STRING, offset INT")
-    near = decontamination.phrase_matches(decontamination.postings(words, ["a"], 2), window, near=True)
-    assert {r.doc_id: r.exact for r in near.collect()} == {1: False, 2: True}
+
+
+def test_contamination_equals_a_plain_search(spark):
+    """Few different words, so that windows repeat, overlap and stand nearby in another order."""
+    draw = random.Random(5)
+    texts = {i: [draw.choice("abcdefgh") for _ in range(draw.choice([0, 1, 3, 9, 60]))] for i in range(120)}
+    items = {i: [draw.choice("abcdefghz") for _ in range(draw.choice([0, 1, 2, 4, 6]))] for i in range(40)}
+    size, expected = 4, {}
+    for doc, words in texts.items():
+        hit, exact, near = set(), set(), set()
+        for item, terms in items.items():
+            for window in {tuple(terms[k : k + size]) for k in range(max(len(terms) - size + 1, 1))} - {()}:
+                for at in range(len(words)):
+                    if tuple(words[at : at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        exact.add(str(item))
+                counts = {t: sum(w.count(t) for w in texts.values()) for t in window}
+                rarest = min(window, key=lambda t: (counts[t], t))
+                if any(w == rarest and set(window) <= set(words[max(at - size + 1, 0) : at + size]) for at, w in enumerate(words)):
+                    near.add(str(item))
+        expected[doc] = (len(words), len(hit), sorted(exact), sorted(near - exact), bool(hit) and 20 * len(hit) >= len(words))
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id BIGINT, text STRING")
+    found = decontamination.contamination(documents, benchmark, size).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+    assert any(e[2] for e in expected.values()) and any(e[3] for e in expected.values())
 
 
 def test_tagger_learns_insults_and_leaves_clean_texts(spark):
