@@ -117,7 +117,9 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW_WOR
     index = staged(postings(words, windows), "postings")
     places = intersect(index, windows, size).join(windows.select("window_id", "terms", "item_ids"), "window_id")
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "offset", "terms", "item_ids")).alias("places"))
-    read = words.join(by_document, "doc_id", "left").select(
+    # The texts are split after the join, since they are smaller to shuffle than lists of words.
+    met = documents.select("doc_id", "text").join(by_document, "doc_id", "left").select("doc_id", _terms(F.col("text")).alias("words"), "places")
+    read = met.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.coalesce(F.transform("places", lambda p: _read_place(F.col("words"), p, size)), F.array()).alias("found"),
