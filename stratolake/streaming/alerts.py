@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratolake.functions.jsondoc import hourly_arrays, is_valid_json, to_double
 from stratolake.functions.timeparse import folder_day, parse_hour
+from stratolake.operators.readings import out_of_bounds
 from stratolake.schemas import TEMPERATURE_BOUNDS, WINDSPEED_BOUNDS
 from stratolake.sources import lake as lk
 from stratolake.streaming.landing_log import FETCH_SCHEMA, LANDING_SCHEMA, read_log_stream
@@ -26,33 +27,31 @@ from stratolake.streaming.landing_log import FETCH_SCHEMA, LANDING_SCHEMA, read_
 ALERT_RULES = ("invalid_json", "temperature_range", "windspeed_range", "outside_day")
 
 
-def _any_position(hours: Column, test) -> Column:
-    """True when some position with a parseable hour satisfies ``test(i)``."""
-    positions = F.sequence(F.lit(0), F.greatest(F.size(hours) - 1, F.lit(0)))
-    hit = F.exists(positions, lambda i: F.get(hours, i).isNotNull() & F.coalesce(test(i), F.lit(False)))
-    return F.when(F.size(hours) > 0, hit).otherwise(F.lit(False))
+def _evaluated(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """``keep`` and new columns that are computed once per row, however often later expressions and filters use them."""
+    return rows.select(*keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def landing_alerts(landings: DataFrame) -> DataFrame:
     """One row per landing that breaks a rule: doc_id, city, folder_day, ingested_at, reasons."""
-    h = hourly_arrays(F.col("body"))
-    docs = landings.select(
-        "doc_id", "city", "ingested_at", folder_day().alias("folder_day"),
-        is_valid_json(F.col("body")).alias("_valid"), h.alias("_h"),
-    ).withColumn("_ts", F.coalesce(F.transform(F.col("_h.time"), parse_hour), F.array().cast("array<timestamp_ntz>")))
-    ts = F.col("_ts")
+    keys = ["doc_id", "city", "ingested_at", "folder_day"]
+    docs = _evaluated(
+        landings.withColumn("folder_day", folder_day()), keys, _valid=is_valid_json(F.col("body")), _h=hourly_arrays(F.col("body"))
+    )
+
+    def reading(hour, i):
+        temperature, windspeed = (to_double(F.get(F.col(f"_h.{name}"), i)) for name in ("temperature_2m", "windspeed_10m"))
+        return F.struct(parse_hour(hour).alias("ts"), temperature.alias("temperature"), windspeed.alias("windspeed"))
 
-    def measure(name):
-        return lambda i: to_double(F.get(F.col("_h").getField(name), i))
+    docs = _evaluated(docs, [*keys, "_valid"], _readings=F.transform("_h.time", reading))
 
-    def outside(bounds, name):
-        lo, hi = bounds
-        return _any_position(ts, lambda i: (measure(name)(i) < lo) | (measure(name)(i) > hi) | F.isnan(measure(name)(i)))
+    def some(test):
+        return F.exists("_readings", lambda r: r["ts"].isNotNull() & F.coalesce(test(r), F.lit(False)))
 
     checks = {
-        "temperature_range": outside(TEMPERATURE_BOUNDS, "temperature_2m"),
-        "windspeed_range": outside(WINDSPEED_BOUNDS, "windspeed_10m"),
-        "outside_day": _any_position(ts, lambda i: F.to_date(F.get(ts, i)) != F.col("folder_day")),
+        "temperature_range": some(lambda r: out_of_bounds(r["temperature"], TEMPERATURE_BOUNDS)),
+        "windspeed_range": some(lambda r: out_of_bounds(r["windspeed"], WINDSPEED_BOUNDS)),
+        "outside_day": some(lambda r: F.to_date(r["ts"]) != F.col("folder_day")),
     }
     row_rules = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in ALERT_RULES[1:]]), lambda x: x.isNotNull())
     reasons = F.when(~F.col("_valid"), F.array(F.lit("invalid_json"))).otherwise(row_rules)

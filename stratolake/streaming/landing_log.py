@@ -48,6 +48,9 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
+BACKLOG_BATCHES = 4
+
+
 def append_to_log(rows: DataFrame, path: str, time_column: str) -> None:
     """Append rows to a log folder partitioned by arrival month (UTC).
 
@@ -62,6 +65,16 @@ def append_to_log(rows: DataFrame, path: str, time_column: str) -> None:
     out.write.mode("append").partitionBy("arrival_month").parquet(path)
 
 
+def backlog_files_per_trigger(spark: SparkSession, path: str, least: int = 1) -> int:
+    """Files per micro-batch with which a stream reads the whole log in BACKLOG_BATCHES batches, or fewer.
+
+    Every batch revises the days that it touches, so a number of batches that
+    grew with the log would make the work grow with its square.
+    """
+    files = len(spark.read.schema("arrival_month STRING").parquet(path).inputFiles())
+    return max(least, -(-files // BACKLOG_BATCHES))
+
+
 def read_log_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """The log folder as a stream, a few files per micro-batch, oldest files first."""
     return (

@@ -9,7 +9,7 @@ from helpers import landing, landings_frame
 
 from stratolake.plans.lake_build import silver_from_landings
 from stratolake.streaming.alerts import landing_alerts
-from stratolake.streaming.landing_log import append_to_log
+from stratolake.streaming.landing_log import append_to_log, backlog_files_per_trigger
 from stratolake.streaming.silver_stream import StreamLake, failed_days, latest_conditions, start_silver_stream, stream_silver
 
 
@@ -59,6 +59,20 @@ def test_alerts_name_every_broken_rule(spark):
     assert alerts == {1: ["invalid_json"], 2: ["temperature_range"], 3: ["outside_day"]}
 
 
+def test_alerts_parse_each_body_once(spark):
+    rows = landings_frame(spark, [landing(1, "Alpha", "2025-01-01", body("2025-01-01", [1.0]))])
+    assert landing_alerts(rows)._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_number_of_batches_does_not_grow_with_the_log(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    for month in range(1, 10):
+        row = landing(month, "Alpha", "2025-01-01", body("2025-01-01", [1.0]), ingested_at=dt.datetime(2025, month, 15))
+        append_to_log(landings_frame(spark, [row]), log, "ingested_at")
+    assert backlog_files_per_trigger(spark, log) == 3
+    assert backlog_files_per_trigger(spark, log, least=4) == 4
+
+
 def test_late_landing_leaves_the_stored_readings_of_its_day_alone(spark, scratch_dir):
     def stored():
         return {os.path.join(d, f) for d, _, fs in os.walk(lake.readings) for f in fs if f.endswith(".parquet")}
