@@ -185,9 +185,15 @@ def latest_conditions(spark: SparkSession, lake: StreamLake) -> DataFrame:
     Ties on the hour go to the later landing (ingested_at, then doc_id),
     then to the lowest position.
     """
-    rows = current_readings(spark, lake).where(F.col("timestamp").isNotNull())
-    order = F.struct(F.col("timestamp"), F.col("ingested_at"), F.col("doc_id"), -F.col("pos"))
-    best = rows.groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), order).alias("_r"))
+    rows = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
+    if rows is None:
+        rows = spark.createDataFrame([], READINGS_SCHEMA)
+    # The greatest row of a city-day comes from its latest landing and has that landing's last hour, if it has any.
+    order = ("ingested_at", "doc_id", "timestamp", "last")
+    row = F.struct("ingested_at", "doc_id", "timestamp", (-F.col("pos")).alias("last"), *MEASURES)
+    days = rows.groupBy("city", "folder_day").agg(F.max_by(row, F.struct(*[row[c] for c in order])).alias("_r")).select("city", "_r.*")
+    later = F.struct("timestamp", "ingested_at", "doc_id", "last")
+    best = days.where(F.col("timestamp").isNotNull()).groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), later).alias("_r"))
     return best.select("city", *[F.col(f"_r.{c}").alias(c) for c in ("timestamp", *MEASURES)])
 
 
