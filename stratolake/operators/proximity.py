@@ -34,9 +34,13 @@ def _cells(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def neighbour_pairs(points: DataFrame, radius_km: float, key: str = "city") -> DataFrame:
-    """Unordered pairs of distinct points within ``radius_km``: (city_a < city_b, distance_km)."""
-    cells = _cells(points.select(key, "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), radius_km)
+def neighbour_pairs(points: DataFrame, radius_km: float, key: str = "city", equal: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
+    """Unordered pairs of distinct points within ``radius_km``: (city_a < city_b, distance_km).
+
+    Only rows with the same ``equal`` columns meet.  Both points bring their
+    ``carry`` columns along, as ``<column>_a`` and ``<column>_b``.
+    """
+    cells = _cells(points.select(key, "lat", "lon", *equal, *carry).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), radius_km)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     probe = (
         cells.withColumn("_dx", F.explode(offsets))
@@ -49,9 +53,13 @@ def neighbour_pairs(points: DataFrame, radius_km: float, key: str = "city") -> D
             (F.col("_cx") + F.col("_dx")).alias("_cx"),
             (F.col("_cy") + F.col("_dy")).alias("_cy"),
             (F.col("_cz") + F.col("_dz")).alias("_cz"),
+            *equal,
+            *[F.col(c).alias(f"{c}_a") for c in carry],
         )
     )
-    build = cells.select(F.col(key).alias("city_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "_cx", "_cy", "_cz")
-    joined = probe.join(build, ["_cx", "_cy", "_cz"]).where(F.col("city_a") < F.col("city_b"))
+    theirs = [F.col(c).alias(f"{c}_b") for c in carry]
+    build = cells.select(F.col(key).alias("city_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "_cx", "_cy", "_cz", *equal, *theirs)
+    joined = probe.join(build, ["_cx", "_cy", "_cz", *equal]).where(F.col("city_a") < F.col("city_b"))
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    return joined.select("city_a", "city_b", dist.alias("distance_km")).where(F.col("distance_km") <= radius_km)
+    carried = [f"{c}_{side}" for side in "ab" for c in carry]
+    return joined.select("city_a", "city_b", dist.alias("distance_km"), *equal, *carried).where(F.col("distance_km") <= radius_km)

@@ -224,19 +224,24 @@ def city_proximity_clusters(locations: DataFrame, radius_km: float = 50.0) -> Da
 
 
 def nearby_city_correlation(gold: DataFrame, locations: DataFrame, radius_km: float = 50.0, min_days: int = 10) -> DataFrame:
-    """Pearson correlation of daily mean temperatures of neighbouring cities over common days."""
-    pairs = neighbour_pairs(locations, radius_km).select("city_a", "city_b")
-    temps = gold.where(F.col("avg_temperature").isNotNull()).select("city", "date", "avg_temperature")
-    a = temps.select(F.col("city").alias("city_a"), "date", F.col("avg_temperature").alias("ta"))
-    b = temps.select(F.col("city").alias("city_b"), "date", F.col("avg_temperature").alias("tb"))
-    joined = pairs.join(a, "city_a").join(b, ["city_b", "date"])
+    """Pearson correlation of daily mean temperatures of neighbouring cities over common days.
+
+    Cities meet their neighbours with a month of temperatures in one row, so
+    that pairs are never shuffled by day.
+    """
+    by_day = [F.max(F.when(F.dayofmonth("date") == day, F.col("avg_temperature"))) for day in range(1, 32)]
+    months = gold.where(F.col("avg_temperature").isNotNull()).groupBy("city", F.trunc("date", "month").alias("month")).agg(F.array(*by_day).alias("t"))
+    pairs = neighbour_pairs(locations.select("city", "lat", "lon").join(months, "city"), radius_km, equal=("month",), carry=("t",))
+    days = pairs.select("city_a", "city_b", F.inline(F.arrays_zip(F.col("t_a").alias("ta"), F.col("t_b").alias("tb"))).alias("ta", "tb"))
+    joined = days.where(F.col("ta").isNotNull() & F.col("tb").isNotNull())
     out = joined.groupBy("city_a", "city_b").agg(
         F.count(F.lit(1)).alias("common_days"),
-        F.corr("ta", "tb").alias("_r"),
+        F.covar_pop("ta", "tb").alias("_c"),
         F.stddev_pop("ta").alias("_sa"),
         F.stddev_pop("tb").alias("_sb"),
     ).where(F.col("common_days") >= min_days)
-    r = F.when((F.col("_sa") > 0) & (F.col("_sb") > 0), F.col("_r"))
+    # ``corr`` itself would fail with a division by zero on a constant series.
+    r = F.when((F.col("_sa") > 0) & (F.col("_sb") > 0), F.col("_c") / F.col("_sa") / F.col("_sb"))
     return out.select("city_a", "city_b", "common_days", r.alias("correlation"))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.rollup import daily_rollup
+from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import jobs
 from stratolake.plans.lake_build import gold_from_landings, kept_documents
@@ -59,3 +61,13 @@ def test_questions_on_written_gold_prune_partitions(spark, data_dir, scratch_dir
 def test_gold_scans_the_landings_once(spark, data_dir):
     plan = plan_text(gold_from_landings(tables.bronze_weather(spark, os.path.join(data_dir, "odd"))))
     assert plan.count("ReadSchema") == 1
+
+
+def test_neighbouring_cities_are_not_shuffled_by_day(spark):
+    gold = spark.sql("SELECT city, date_add(DATE '2025-01-20', CAST(d AS INT)) AS date, CAST(d * k AS DOUBLE) AS avg_temperature "
+                     "FROM VALUES ('A', 1), ('B', -2), ('C', 0) AS c(city, k) CROSS JOIN (SELECT id AS d FROM range(30))")
+    locations = spark.createDataFrame([("A", 10.0, 20.0), ("B", 10.1, 20.0), ("C", 10.0, 20.1), ("D", 50.0, 20.0)], "city STRING, lat DOUBLE, lon DOUBLE")
+    found = ga.nearby_city_correlation(gold, locations)
+    assert not re.search(r"hashpartitioning\([^)]*\bdate#", plan_text(found))
+    rows = {(r.city_a, r.city_b): (r.common_days, r.correlation and round(r.correlation, 9)) for r in found.collect()}
+    assert rows == {("A", "B"): (30, -1.0), ("A", "C"): (30, None), ("B", "C"): (30, None)}
