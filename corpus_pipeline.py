@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratolake.llm import bpe, decontamination, ngram_join, substring_dedup, toxicity
+from stratolake.operators.by_id import without_ids
 from stratolake.settings import staged
 from stratolake.sources import tables
 
@@ -31,8 +32,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    kept = ngram_join.similar_groups(docs).where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    first = F.coalesce(F.bool_or(F.col("component_id") == F.col("doc_id")), F.lit(False))
+    copies = ngram_join.similar_groups(docs).groupBy("doc_id").agg(first.alias("first")).where("NOT first").select("doc_id")
+    return without_ids(docs.where("doc_id IS NOT NULL"), staged(copies, "copies")).select(COLUMNS)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
