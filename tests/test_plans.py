@@ -13,6 +13,7 @@ from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import jobs
 from stratolake.plans.lake_build import gold_from_landings, kept_documents
+from stratolake.plans.neighbour_fill import fill_missing_days_from_neighbours
 from stratolake.sources import tables
 from stratolake.sources.lake import Lake, read_gold
 
@@ -71,3 +72,21 @@ def test_neighbouring_cities_are_not_shuffled_by_day(spark):
     assert not re.search(r"hashpartitioning\([^)]*\bdate#", plan_text(found))
     rows = {(r.city_a, r.city_b): (r.common_days, r.correlation and round(r.correlation, 9)) for r in found.collect()}
     assert rows == {("A", "B"): (30, -1.0), ("A", "C"): (30, None), ("B", "C"): (30, None)}
+
+
+def _join_keys(spark, build) -> list[str]:
+    """The keys of all joins that shuffle, when Spark broadcasts nothing on its own."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return re.findall(r"\) SortMergeJoin[^\n]*\nLeft keys \[\d+\]: \[([^\]]*)\]", plan_text(build()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_neighbours_meet_by_month_not_by_day(spark, data_dir):
+    sf = os.path.join(data_dir, "odd")
+    gold = gold_from_landings(tables.bronze_weather(spark, sf))
+    keys = _join_keys(spark, lambda: fill_missing_days_from_neighbours(gold, tables.locations(spark, sf)))
+    assert any("neighbour#" in k and "month#" in k for k in keys)
+    assert not any("neighbour#" in k and "date#" in k for k in keys)
