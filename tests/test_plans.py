@@ -13,6 +13,7 @@ from stratolake.plans import gold_analytics as ga
 from stratolake.plans import gold_queries as gq
 from stratolake.plans import jobs
 from stratolake.plans.lake_build import gold_from_landings, kept_documents
+from stratolake.plans.models import sensor_fault_detection
 from stratolake.plans.neighbour_fill import fill_missing_days_from_neighbours
 from stratolake.sources import tables
 from stratolake.sources.lake import Lake, read_gold
@@ -90,3 +91,10 @@ def test_neighbours_meet_by_month_not_by_day(spark, data_dir):
     keys = _join_keys(spark, lambda: fill_missing_days_from_neighbours(gold, tables.locations(spark, sf)))
     assert any("neighbour#" in k and "month#" in k for k in keys)
     assert not any("neighbour#" in k and "date#" in k for k in keys)
+
+
+def test_values_of_a_measure_are_not_gathered_in_one_task(spark):
+    columns = "city STRING, timestamp TIMESTAMP_NTZ, temperature_2m DOUBLE, windspeed_10m DOUBLE"
+    history, readings = spark.createDataFrame([], columns), spark.createDataFrame([], columns + ", folder_day DATE")
+    joins = _join_keys(spark, lambda: sensor_fault_detection(readings, history))
+    assert joins and all("city#" in keys for keys in joins)
