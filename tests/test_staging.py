@@ -22,3 +22,10 @@ def _tables(spark, folder: str) -> str:
 def test_merged_history_does_not_parse_landings_again(spark, scratch_dir):
     compared = runs.year_over_year_months(spark, _tables(spark, scratch_dir))
     assert "bronze_weather" not in plan_text(compared)
+
+
+def test_rain_model_does_not_parse_landings_again(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(runs.models, "rain_tomorrow_classifier", lambda gold, silver, locations: (gold, silver))
+    gold, silver = runs.rain_tomorrow_classifier(spark, _tables(spark, scratch_dir))
+    assert gold.count() == 1 and silver.count() == 2
+    assert "bronze_weather" not in plan_text(gold) + plan_text(silver)
