@@ -85,10 +85,10 @@ def _join_keys(spark, build) -> list[str]:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_neighbours_meet_by_month_not_by_day(spark, data_dir):
-    sf = os.path.join(data_dir, "odd")
-    gold = gold_from_landings(tables.bronze_weather(spark, sf))
-    keys = _join_keys(spark, lambda: fill_missing_days_from_neighbours(gold, tables.locations(spark, sf)))
+def test_neighbours_meet_by_month_not_by_day(spark):
+    gold = spark.createDataFrame([], "city STRING, date DATE, avg_temperature DOUBLE")
+    locations = spark.createDataFrame([], "city STRING, lat DOUBLE, lon DOUBLE")
+    keys = _join_keys(spark, lambda: fill_missing_days_from_neighbours(gold, locations))
     assert any("neighbour#" in k and "month#" in k for k in keys)
     assert not any("neighbour#" in k and "date#" in k for k in keys)
 
