@@ -140,7 +140,9 @@ def _log10(grams: DataFrame, model: DataFrame, depths: list[int]) -> DataFrame:
     choices = grams.select("key", F.inline(_choices(depths)))
     # Contexts of up to one byte are few and every sequence has them, so they go to all tasks.
     few = F.broadcast(model.where(F.col("node") < F.lit(2 << 56)))
-    found = choices.where("depth >= 2").join(model, "node").unionByName(choices.where("depth < 2").join(few, "node"))
+    # A sequence makes dozens of choices, which Spark's size estimate of ``choices`` leaves out: it would broadcast them through the driver.
+    many = choices.where("depth >= 2").hint("merge")
+    found = many.join(model, "node").unionByName(choices.where("depth < 2").join(few, "node"))
     longest = found.repartition("key").groupBy("key", "choice", "way").agg(F.max_by("one", "depth").alias("one"))
     chance = F.when(F.col("way") == 1, F.col("one")).otherwise(1 - F.col("one"))
     return longest.groupBy("key").agg((F.sum(F.log10(chance)) + (8 - F.count(F.lit(1))) * math.log10(0.5)).alias("log10"))

@@ -259,6 +259,13 @@ def test_every_sequence_counts_however_rare(spark, monkeypatch):
         assert found[i] == pytest.approx(sum(math.log10(p if way else 1 - p) for c, n, way in choices(text) for p in [chance(c, n)]), rel=1e-6)
 
 
+def test_only_short_contexts_are_broadcast(documents):
+    model, _ = byte_model.train(documents)
+    scores = byte_model._log10(byte_model._count(documents, byte_model.DEPTH), model, [0, 1, 2, 3, 4])
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+
+
 def test_shards_are_even_and_numbered(spark, nothing):
     rows = spark.range(5000).select("id", (F.col("id") % 97 + 1).alias("size"), F.when(F.col("id") % 3 > 0, F.lit(7)).alias("kind"))
     found = kd_shards.kd_shards(rows, ["kind", "size"], "size", "id", 6).groupBy("shard").agg(F.sum("size"), F.count("*"), F.max("slot"), F.countDistinct("slot")).collect()
