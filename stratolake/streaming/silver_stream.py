@@ -4,11 +4,11 @@ Each micro-batch (``foreachBatch``):
 
 1. keeps the latest landing per city-day of the batch (greatest
    ``ingested_at``, then ``doc_id``) and parses it;
-2. appends its typed rows to the *readings log*, in a partition of the batch,
+2. appends its parsed arrays to the *readings log*, in a partition of the batch,
    so a replayed batch replaces itself.  Bodies are parsed once and never
-   stored: a late landing adds its own rows and rewrites nobody else's;
-3. rebuilds silver and gold for the touched days only, from the log's rows of
-   each city's latest landing, by the silver and gold job rules, and records
+   stored: a late landing adds its own row and rewrites nobody else's;
+3. rebuilds silver and gold for the touched days only, from each city's latest
+   landing in the log, by the silver and gold job rules, and records
    each touched day's gate status.
 
 Silver and gold are read through the day status: a day whose current
@@ -22,34 +22,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratolake.operators.landings import latest_landings
 from stratolake.operators.quality import day_report, failing_rules
-from stratolake.operators.readings import candidate_rows
+from stratolake.operators.readings import parse_documents, parsed_candidate_rows
 from stratolake.operators.rollup import daily_rollup
 from stratolake.functions.timeparse import folder_day
-from stratolake.schemas import GOLD_SCHEMA, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA
-from stratolake.settings import ensure_checkpoint_dir
+from stratolake.schemas import GOLD_SCHEMA, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA, hourly_body_schema
 from stratolake.sources import lake as lk
 from stratolake.streaming.landing_log import LANDING_SCHEMA, read_log_stream
 
+LANDING_KEYS = ("doc_id", "city", "folder_day", "ingested_at")
+
+# One row per landing: its text arrays by measure and its hours, not yet one row per hour.
 READINGS_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
         T.StructField("city", T.StringType()),
         T.StructField("ingested_at", T.TimestampType()),
         T.StructField("valid_json", T.BooleanType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("timestamp", T.TimestampNTZType()),
-        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
-        T.StructField("first_at_hour", T.BooleanType()),
-        T.StructField("repeated_hour", T.BooleanType()),
-        T.StructField("date", T.DateType()),
-        *[T.StructField(rule, T.BooleanType()) for rule in ("temperature_range", "windspeed_range", "outside_day")],
+        T.StructField("_h", hourly_body_schema(MEASURES)["hourly"].dataType),
+        T.StructField("_ts", T.ArrayType(T.TimestampNTZType())),
         T.StructField("folder_day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -94,40 +91,42 @@ class StreamLake:
 
 
 def current_readings(spark: SparkSession, lake: StreamLake, days: list | None = None) -> DataFrame:
-    """The log's rows of every city-day's latest landing, of some days or all."""
-    rows = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], READINGS_SCHEMA)
+    """Candidate rows of every city-day's latest landing in the log, of some days or all.
+
+    The latest landing is chosen before its hours become rows, so only one row
+    per landing is shuffled and sorted.
+    """
+    landings = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
+    if landings is None:
+        landings = spark.createDataFrame([], READINGS_SCHEMA)
     if days is not None:
-        rows = rows.where(F.col("folder_day").isin(days))
-    landing = F.struct("ingested_at", "doc_id")
-    latest = F.max(landing).over(Window.partitionBy("city", "folder_day"))
-    return rows.withColumn("latest", latest).where(F.col("latest") == landing).drop("latest")
+        landings = landings.where(F.col("folder_day").isin(days))
+    return parsed_candidate_rows(latest_landings(landings, ("city", "folder_day")), keep=LANDING_KEYS)
 
 
 def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
     """Fold one micro-batch of landings into the readings log, silver, gold and day status."""
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
     incoming = latest_landings(batch.select("doc_id", "city", "year", "month", "day", "body", "ingested_at"))
     incoming = incoming.select("doc_id", "city", "body", "ingested_at", folder_day().alias("folder_day"))
     days = sorted(r["folder_day"] for r in batch.select(folder_day().alias("folder_day")).distinct().collect())
     if not days:
         return
-    keep = ("doc_id", "city", "folder_day", "ingested_at")
-    # One more row per landing, without a position: a landing without any usable hour replaces earlier ones too.
-    marks = incoming.select(*keep, F.lit(True).alias("valid_json"))
-    arrived = candidate_rows(incoming, keep=keep).unionByName(marks, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    # A landing without any usable hour has its row too, so that it replaces earlier ones.
+    arrived = parse_documents(incoming, keep=LANDING_KEYS).withColumn("batch_id", F.lit(batch_id).cast("long"))
     lk.write_partitions(arrived, lake.readings, ["folder_day", "batch_id"])
 
-    staged = current_readings(spark, lake, days).checkpoint()
-    report = [r.asDict() for r in failing_rules(day_report(staged)).collect()]
-    passing = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
-    if passing:
-        rows = staged.where(F.col("pos").isNotNull() & F.col("first_at_hour") & F.col("folder_day").isin(passing))
-        rows = rows.select(*SILVER_COLUMNS)
-        lk.write_partitions(rows, lake.silver, "date")
-        lk.write_partitions(daily_rollup(rows), lake.gold, "date")
+    current = current_readings(spark, lake, days).persist()
+    try:
+        report = [r.asDict() for r in failing_rules(day_report(current)).collect()]
+        passing = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
+        if passing:
+            rows = current.where(F.col("pos").isNotNull() & F.col("first_at_hour") & F.col("folder_day").isin(passing))
+            rows = rows.select(*SILVER_COLUMNS)
+            lk.write_partitions(rows, lake.silver, "date")
+            lk.write_partitions(daily_rollup(rows), lake.gold, "date")
+    finally:
+        current.unpersist()
     status = [
         (not r["reasons"] and r["rows"] > 0, list(r["reasons"]), int(r["rows"]), int(batch_id), r["folder_day"])
         for r in report
@@ -185,15 +184,9 @@ def latest_conditions(spark: SparkSession, lake: StreamLake) -> DataFrame:
     Ties on the hour go to the later landing (ingested_at, then doc_id),
     then to the lowest position.
     """
-    rows = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
-    if rows is None:
-        rows = spark.createDataFrame([], READINGS_SCHEMA)
-    # The greatest row of a city-day comes from its latest landing and has that landing's last hour, if it has any.
-    order = ("ingested_at", "doc_id", "timestamp", "last")
-    row = F.struct("ingested_at", "doc_id", "timestamp", (-F.col("pos")).alias("last"), *MEASURES)
-    days = rows.groupBy("city", "folder_day").agg(F.max_by(row, F.struct(*[row[c] for c in order])).alias("_r")).select("city", "_r.*")
-    later = F.struct("timestamp", "ingested_at", "doc_id", "last")
-    best = days.where(F.col("timestamp").isNotNull()).groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), later).alias("_r"))
+    later = F.struct("timestamp", "ingested_at", "doc_id", -F.col("pos"))
+    rows = current_readings(spark, lake).where(F.col("timestamp").isNotNull())
+    best = rows.groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), later).alias("_r"))
     return best.select("city", *[F.col(f"_r.{c}").alias(c) for c in ("timestamp", *MEASURES)])
 
 

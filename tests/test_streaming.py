@@ -90,3 +90,13 @@ def test_late_landing_leaves_the_stored_readings_of_its_day_alone(spark, scratch
     assert before < stored()
     assert [r.city for r in stream_silver(spark, lake).collect()] == ["B"]
     assert [r.city for r in latest_conditions(spark, lake).collect()] == ["B"]
+
+
+def test_readings_log_holds_one_row_per_landing(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    lake = StreamLake(os.path.join(scratch_dir, "stream"))
+    rows = [landing(i, city, "2025-01-01", body("2025-01-01", [1.0, 2.0, 3.0])) for i, city in enumerate("AB")]
+    append_to_log(landings_frame(spark, rows), log, "ingested_at")
+    start_silver_stream(spark, log, lake).awaitTermination()
+    assert spark.read.parquet(lake.readings).count() == 2
+    assert stream_silver(spark, lake).count() == 6
