@@ -101,6 +101,17 @@ def test_backfill_lists_failed_days_and_resumes(spark, lake):
     assert sorted(r["avg_temperature"] for r in read_gold(spark, lake).collect()) == [1.5, 4.0]
 
 
+def test_landing_writes_one_file_per_city_day_and_nothing_beside_it(spark, lake):
+    rows = [landing(i, city, day, f"{city} {day}") for i, (city, day) in enumerate([("A", "2025-06-01"), ("A", "2025-06-02"), ("B", "2025-06-01")])]
+    land_bronze(landings_frame(spark, rows), lake)
+    land_bronze(landings_frame(spark, [landing(9, "A", "2025-06-02", "again")]), lake)
+    files = {os.path.relpath(d, lake.bronze): names for d, _, names in os.walk(lake.bronze) if "day=" in d}
+    assert {folder: len(names) for folder, names in files.items()} == {
+        f"city={city}/year=2025/month=06/day={day}": 1 for city, day in (("A", "01"), ("A", "02"), ("B", "01"))
+    }
+    assert {r.value for r in spark.read.text(lake.bronze).collect()} == {"A 2025-06-01", "again", "B 2025-06-01"}
+
+
 def test_compacted_month_keeps_every_body(spark, lake):
     # Made-up bodies, one of them invalid JSON on purpose.
     rows = [
