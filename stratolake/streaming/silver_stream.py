@@ -4,9 +4,9 @@ Each micro-batch (``foreachBatch``):
 
 1. keeps the latest landing per city-day of the batch (greatest
    ``ingested_at``, then ``doc_id``) and parses it;
-2. appends its parsed arrays to the *readings log*, in a partition of the batch,
-   so a replayed batch replaces itself.  Bodies are parsed once and never
-   stored: a late landing adds its own row and rewrites nobody else's;
+2. appends its typed hours and gate counts to the *readings log*, in a partition
+   of the batch, so a replayed batch replaces itself.  Bodies are parsed and
+   hours converted once: a late landing adds its own row and rewrites nobody else's;
 3. rebuilds silver and gold for the touched days only, from each city's latest
    landing in the log, by the silver and gold job rules, and records
    each touched day's gate status.
@@ -21,32 +21,36 @@ or double-applying landings.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratolake.operators.landings import latest_landings
-from stratolake.operators.quality import day_report, failing_rules
-from stratolake.operators.readings import parse_documents, parsed_candidate_rows
-from stratolake.operators.rollup import daily_rollup
+from stratolake.operators.quality import failing_rules
+from stratolake.operators.readings import out_of_bounds, parse_documents
+from stratolake.operators.rollup import EXACT_LIMIT, daily_rollup
+from stratolake.functions.jsondoc import to_doubles
 from stratolake.functions.timeparse import folder_day
-from stratolake.schemas import GOLD_SCHEMA, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA, hourly_body_schema
+from stratolake.schemas import GOLD_SCHEMA, MEASURES, SILVER_COLUMNS, SILVER_SCHEMA, TEMPERATURE_BOUNDS, WINDSPEED_BOUNDS
 from stratolake.sources import lake as lk
 from stratolake.streaming.landing_log import LANDING_SCHEMA, read_log_stream
 
 LANDING_KEYS = ("doc_id", "city", "folder_day", "ingested_at")
 
-# One row per landing: its text arrays by measure and its hours, not yet one row per hour.
+HOURS_TYPE = T.ArrayType(T.StructType([f for f in SILVER_SCHEMA.fields if f.name in ("timestamp", *MEASURES)]))
+GATE_COUNTS = ("invalid_documents", "rows", "temperature_violations", "windspeed_violations", "outside_day")
+
+# One row per landing, not one per hour: its typed hours and how many of them break each gate.
 READINGS_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
         T.StructField("city", T.StringType()),
         T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("valid_json", T.BooleanType()),
-        T.StructField("_h", hourly_body_schema(MEASURES)["hourly"].dataType),
-        T.StructField("_ts", T.ArrayType(T.TimestampNTZType())),
+        T.StructField("hours", HOURS_TYPE),
+        *[T.StructField(name, T.LongType()) for name in GATE_COUNTS],
         T.StructField("folder_day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -90,18 +94,84 @@ class StreamLake:
         return f"{self.root}/_checkpoint"
 
 
-def current_readings(spark: SparkSession, lake: StreamLake, days: list | None = None) -> DataFrame:
-    """Candidate rows of every city-day's latest landing in the log, of some days or all.
+def landing_hours(docs: DataFrame) -> DataFrame:
+    """Each document's typed hours, the first of repeated ones, with its gate counts; one row per document."""
+    parsed = parse_documents(docs, keep=LANDING_KEYS)
 
-    The latest landing is chosen before its hours become rows, so only one row
-    per landing is shuffled and sorted.
-    """
+    def first_at_hour(reading, pos):
+        return F.array_position("_ts", reading["timestamp"]) == pos + 1
+
+    def count(condition):
+        return F.size(F.filter("hours", condition)).cast("long")
+
+    values = [F.coalesce(to_doubles(F.col("_h").getField(m)), F.array().cast("array<double>")) for m in MEASURES]
+    zipped = F.arrays_zip("_ts", *values).cast(HOURS_TYPE)
+    hours = F.coalesce(F.filter(zipped, first_at_hour), F.array().cast(HOURS_TYPE))
+    return parsed.select(*LANDING_KEYS, "valid_json", hours.alias("hours")).select(
+        *LANDING_KEYS,
+        "hours",
+        (~F.col("valid_json")).cast("long").alias("invalid_documents"),
+        F.size("hours").cast("long").alias("rows"),
+        count(lambda r: out_of_bounds(r["temperature_2m"], TEMPERATURE_BOUNDS)).alias("temperature_violations"),
+        count(lambda r: out_of_bounds(r["windspeed_10m"], WINDSPEED_BOUNDS)).alias("windspeed_violations"),
+        count(lambda r: F.to_date(r["timestamp"]) != F.col("folder_day")).alias("outside_day"),
+    )
+
+
+def current_landings(spark: SparkSession, lake: StreamLake, days: list | None = None) -> DataFrame:
+    """Every city-day's latest landing in the log, of some days or all."""
     landings = lk.read_dataset(spark, lake.readings, READINGS_SCHEMA)
     if landings is None:
         landings = spark.createDataFrame([], READINGS_SCHEMA)
     if days is not None:
         landings = landings.where(F.col("folder_day").isin(days))
-    return parsed_candidate_rows(latest_landings(landings, ("city", "folder_day")), keep=LANDING_KEYS)
+    return latest_landings(landings, ("city", "folder_day"))
+
+
+def silver_rows(landings: DataFrame) -> DataFrame:
+    """The hourly rows of landings whose days pass every gate, so that each hour lies in its folder's day."""
+    return landings.select("city", F.col("folder_day").alias("date"), F.inline("hours")).select(*SILVER_COLUMNS)
+
+
+def gold_rows(landings: DataFrame) -> DataFrame:
+    """``daily_rollup`` of the landings' silver rows, one landing per city-day.
+
+    A city-day's hours are all in one row, so usual measures, with up to four
+    decimal places, are added up there as whole numbers: as exact as the
+    decimals of ``daily_rollup``, without a row per hour.  Landings with any other
+    value take the general way.
+    """
+    def scaled(value):
+        return F.rint(value * 10_000)
+
+    def usual(reading):
+        fits = [(F.abs(reading[m]) < EXACT_LIMIT) & (scaled(reading[m]) / 10_000 == reading[m]) for m in MEASURES]
+        return reduce(Column.__and__, [F.coalesce(f, reading[m].isNull()) for f, m in zip(fits, MEASURES)])
+
+    def present(measure):
+        return F.filter(F.col("hours").getField(measure), lambda v: v.isNotNull())
+
+    def total(values):
+        added = F.aggregate(values, F.lit(0).cast("long"), lambda sum_, v: sum_ + scaled(v).cast("long"))
+        return (added.cast("decimal(19,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(19,4)")
+
+    def mean(values):  # with 22 decimal places, like the mean of ``exact_avg``
+        return F.when(F.size(values) > 0, (total(values) / F.size(values).cast("decimal(17,0)")).cast("double"))
+
+    marked = landings.withColumn("_usual", F.forall("hours", usual))
+    figures = marked.where(F.col("_usual") & (F.col("rows") > 0)).select(
+        "city", F.col("folder_day").alias("date"), *[present(m).alias(m) for m in MEASURES]
+    )
+    rain = F.col("precipitation")
+    gold = figures.select(
+        "city",
+        mean(F.col("temperature_2m")).alias("avg_temperature"),
+        F.array_max("temperature_2m").alias("max_temperature"),
+        F.when(F.size(rain) > 0, total(rain).cast("double")).alias("total_precipitation"),
+        mean(F.col("windspeed_10m")).alias("avg_windspeed"),
+        "date",
+    )
+    return gold.unionByName(daily_rollup(silver_rows(marked.where(~F.col("_usual")))))
 
 
 def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
@@ -113,18 +183,18 @@ def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
     if not days:
         return
     # A landing without any usable hour has its row too, so that it replaces earlier ones.
-    arrived = parse_documents(incoming, keep=LANDING_KEYS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    arrived = landing_hours(incoming).withColumn("batch_id", F.lit(batch_id).cast("long"))
     lk.write_partitions(arrived, lake.readings, ["folder_day", "batch_id"])
 
-    current = current_readings(spark, lake, days).persist()
+    current = current_landings(spark, lake, days).persist()
     try:
-        report = [r.asDict() for r in failing_rules(day_report(current)).collect()]
+        counts = current.groupBy("folder_day").agg(*[F.sum(name).alias(name) for name in GATE_COUNTS])
+        report = [r.asDict() for r in failing_rules(counts).collect()]
         passing = [r["folder_day"] for r in report if not r["reasons"] and r["rows"] > 0]
         if passing:
-            rows = current.where(F.col("pos").isNotNull() & F.col("first_at_hour") & F.col("folder_day").isin(passing))
-            rows = rows.select(*SILVER_COLUMNS)
-            lk.write_partitions(rows, lake.silver, "date")
-            lk.write_partitions(daily_rollup(rows), lake.gold, "date")
+            kept = current.where(F.col("folder_day").isin(passing))
+            lk.write_partitions(silver_rows(kept), lake.silver, "date")
+            lk.write_partitions(gold_rows(kept), lake.gold, "date")
     finally:
         current.unpersist()
     status = [
@@ -181,11 +251,10 @@ def stream_gold(spark: SparkSession, lake: StreamLake) -> DataFrame:
 def latest_conditions(spark: SparkSession, lake: StreamLake) -> DataFrame:
     """Per city, its most recent hourly reading among the currently kept landings (no gates).
 
-    Ties on the hour go to the later landing (ingested_at, then doc_id),
-    then to the lowest position.
+    Ties on the hour go to the later landing (ingested_at, then doc_id).
     """
-    later = F.struct("timestamp", "ingested_at", "doc_id", -F.col("pos"))
-    rows = current_readings(spark, lake).where(F.col("timestamp").isNotNull())
+    later = F.struct("timestamp", "ingested_at", "doc_id")
+    rows = current_landings(spark, lake).select("city", "ingested_at", "doc_id", F.inline("hours"))
     best = rows.groupBy("city").agg(F.max_by(F.struct("timestamp", *MEASURES), later).alias("_r"))
     return best.select("city", *[F.col(f"_r.{c}").alias(c) for c in ("timestamp", *MEASURES)])
 

@@ -6,11 +6,24 @@ import datetime as dt
 import os
 
 from helpers import landing, landings_frame
+from pyspark.sql import functions as F
 
+from stratolake.functions.jsondoc import to_double, to_doubles
+from stratolake.operators.rollup import daily_rollup
 from stratolake.plans.lake_build import silver_from_landings
 from stratolake.streaming.alerts import landing_alerts
 from stratolake.streaming.landing_log import append_to_log, backlog_files_per_trigger
-from stratolake.streaming.silver_stream import StreamLake, failed_days, latest_conditions, start_silver_stream, stream_silver
+from stratolake.streaming.silver_stream import (
+    StreamLake,
+    current_landings,
+    failed_days,
+    gold_rows,
+    latest_conditions,
+    silver_rows,
+    start_silver_stream,
+    stream_gold,
+    stream_silver,
+)
 
 
 def body(day: str, temps) -> str:
@@ -100,3 +113,29 @@ def test_readings_log_holds_one_row_per_landing(spark, scratch_dir):
     start_silver_stream(spark, log, lake).awaitTermination()
     assert spark.read.parquet(lake.readings).count() == 2
     assert stream_silver(spark, lake).count() == 6
+
+
+def test_gold_comes_from_stored_hours_and_equals_the_rollup(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    lake = StreamLake(os.path.join(scratch_dir, "stream"))
+    # Made-up temperatures: usual ones, a repeating fraction, one with many digits, and none.
+    temps = {"A": [0.1, 0.2, 0.3], "B": [1.0, 0.0, 0.0], "C": [1 / 3, 2.5], "D": []}
+    rows = [landing(i, city, "2025-01-01", body("2025-01-01", t)) for i, (city, t) in enumerate(temps.items())]
+    nulls = '{"hourly": {"time": ["2025-01-01T00:00", "2025-01-01T00:00", "2025-01-01T01:00"], "precipitation": [null, 3, "0.2"]}}'
+    rows.append(landing(9, "E", "2025-01-01", nulls))
+    append_to_log(landings_frame(spark, rows), log, "ingested_at")
+    start_silver_stream(spark, log, lake).awaitTermination()
+    expected = rows_of(daily_rollup(stream_silver(spark, lake)))
+    assert [r[0] for r in expected] == ["A", "B", "C", "E"]
+    assert rows_of(stream_gold(spark, lake)) == expected
+    assert [r.total_precipitation for r in stream_gold(spark, lake).where("city = 'E'").collect()] == [0.2]
+    landings = current_landings(spark, lake)
+    assert rows_of(gold_rows(landings)) == expected and silver_rows(landings).count() == 10
+
+
+def test_whole_arrays_convert_like_single_numbers(spark):
+    # Made-up texts that look like numbers, some of which are none.
+    texts = [[None, "1", " 2.5 ", "1e3", "", "1 2", ".", "1."], ["12f", "NaN", "-inf", "0x1p3", "7"], [], None]
+    rows = spark.createDataFrame([(t,) for t in texts], "a array<string>")
+    got = rows.select(to_doubles(F.col("a")).cast("string").alias("x"), F.transform("a", to_double).cast("string").alias("y"))
+    assert all(r.x == r.y for r in got.collect())
