@@ -43,7 +43,10 @@ LANDING_KEYS = ("doc_id", "city", "folder_day", "ingested_at")
 HOURS_TYPE = T.ArrayType(T.StructType([f for f in SILVER_SCHEMA.fields if f.name in ("timestamp", *MEASURES)]))
 GATE_COUNTS = ("invalid_documents", "rows", "temperature_violations", "windspeed_violations", "outside_day")
 
-# One row per landing, not one per hour: its typed hours and how many of them break each gate.
+FIGURES_TYPE = T.StructType([f for f in GOLD_SCHEMA.fields if f.name not in ("city", "date")])
+
+# One row per landing, not one per hour: its typed hours, how many of them break each gate,
+# and its gold figures where ``usual_figures`` gives them.
 READINGS_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -51,6 +54,7 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("ingested_at", T.TimestampType()),
         T.StructField("hours", HOURS_TYPE),
         *[T.StructField(name, T.LongType()) for name in GATE_COUNTS],
+        T.StructField("figures", FIGURES_TYPE),
         T.StructField("folder_day", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -94,8 +98,37 @@ class StreamLake:
         return f"{self.root}/_checkpoint"
 
 
+def usual_figures(hours: Column) -> Column:
+    """The figures of ``daily_rollup`` over one landing's hours, or NULL if a measure is unusual.
+
+    Usual measures have up to four decimal places, so they are added up as whole
+    numbers: as exact as the decimals of ``daily_rollup``, without a row per hour.
+    """
+    def scaled(value):
+        return F.rint(value * 10_000)
+
+    def usual(value):
+        return value.isNull() | ((F.abs(value) < EXACT_LIMIT) & (scaled(value) / 10_000 == value))
+
+    def total(values):
+        added = F.aggregate(values, F.lit(0).cast("long"), lambda sum_, v: sum_ + scaled(v).cast("long"))
+        return (added.cast("decimal(19,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(19,4)")
+
+    def mean(values):  # with 22 decimal places, like the mean of ``exact_avg``
+        return F.when(F.size(values) > 0, (total(values) / F.size(values).cast("decimal(17,0)")).cast("double"))
+
+    temperature, rain, wind = (F.filter(hours.getField(m), lambda v: v.isNotNull()) for m in MEASURES)
+    figures = F.struct(
+        mean(temperature).alias("avg_temperature"),
+        F.array_max(temperature).alias("max_temperature"),
+        F.when(F.size(rain) > 0, total(rain).cast("double")).alias("total_precipitation"),
+        mean(wind).alias("avg_windspeed"),
+    )
+    return F.when(reduce(Column.__and__, [F.forall(hours.getField(m), usual) for m in MEASURES]), figures)
+
+
 def landing_hours(docs: DataFrame) -> DataFrame:
-    """Each document's typed hours, the first of repeated ones, with its gate counts; one row per document."""
+    """One row per document: its typed hours (the first of repeated ones), gate counts and figures."""
     parsed = parse_documents(docs, keep=LANDING_KEYS)
 
     def first_at_hour(reading, pos):
@@ -115,6 +148,7 @@ def landing_hours(docs: DataFrame) -> DataFrame:
         count(lambda r: out_of_bounds(r["temperature_2m"], TEMPERATURE_BOUNDS)).alias("temperature_violations"),
         count(lambda r: out_of_bounds(r["windspeed_10m"], WINDSPEED_BOUNDS)).alias("windspeed_violations"),
         count(lambda r: F.to_date(r["timestamp"]) != F.col("folder_day")).alias("outside_day"),
+        usual_figures(F.col("hours")).alias("figures"),
     )
 
 
@@ -134,44 +168,10 @@ def silver_rows(landings: DataFrame) -> DataFrame:
 
 
 def gold_rows(landings: DataFrame) -> DataFrame:
-    """``daily_rollup`` of the landings' silver rows, one landing per city-day.
-
-    A city-day's hours are all in one row, so usual measures, with up to four
-    decimal places, are added up there as whole numbers: as exact as the
-    decimals of ``daily_rollup``, without a row per hour.  Landings with any other
-    value take the general way.
-    """
-    def scaled(value):
-        return F.rint(value * 10_000)
-
-    def usual(reading):
-        fits = [(F.abs(reading[m]) < EXACT_LIMIT) & (scaled(reading[m]) / 10_000 == reading[m]) for m in MEASURES]
-        return reduce(Column.__and__, [F.coalesce(f, reading[m].isNull()) for f, m in zip(fits, MEASURES)])
-
-    def present(measure):
-        return F.filter(F.col("hours").getField(measure), lambda v: v.isNotNull())
-
-    def total(values):
-        added = F.aggregate(values, F.lit(0).cast("long"), lambda sum_, v: sum_ + scaled(v).cast("long"))
-        return (added.cast("decimal(19,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(19,4)")
-
-    def mean(values):  # with 22 decimal places, like the mean of ``exact_avg``
-        return F.when(F.size(values) > 0, (total(values) / F.size(values).cast("decimal(17,0)")).cast("double"))
-
-    marked = landings.withColumn("_usual", F.forall("hours", usual))
-    figures = marked.where(F.col("_usual") & (F.col("rows") > 0)).select(
-        "city", F.col("folder_day").alias("date"), *[present(m).alias(m) for m in MEASURES]
-    )
-    rain = F.col("precipitation")
-    gold = figures.select(
-        "city",
-        mean(F.col("temperature_2m")).alias("avg_temperature"),
-        F.array_max("temperature_2m").alias("max_temperature"),
-        F.when(F.size(rain) > 0, total(rain).cast("double")).alias("total_precipitation"),
-        mean(F.col("windspeed_10m")).alias("avg_windspeed"),
-        "date",
-    )
-    return gold.unionByName(daily_rollup(silver_rows(marked.where(~F.col("_usual")))))
+    """``daily_rollup`` of the landings' silver rows, taken from their stored figures where they have them."""
+    stored = landings.where(F.col("figures").isNotNull() & (F.col("rows") > 0))
+    stored = stored.select("city", "figures.*", F.col("folder_day").alias("date"))
+    return stored.unionByName(daily_rollup(silver_rows(landings.where(F.col("figures").isNull()))))
 
 
 def apply_landings(batch: DataFrame, batch_id: int, lake: StreamLake) -> None:
